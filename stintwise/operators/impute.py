@@ -31,26 +31,22 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], group: str | None =
         base = base.join(meds, group, "left").withColumns(
             {c: F.when(F.col(group).isNotNull(), F.coalesce(F.col(c), F.col(f"__gm_{c}"))) for c in cols}
         ).drop(*[f"__gm_{c}" for c in cols])
-    glob = base.agg(*[F.median(c).alias(f"__om_{c}") for c in cols])
-    filled = base.crossJoin(F.broadcast(glob)).withColumns(
-        {c: F.coalesce(F.col(c), F.col(f"__om_{c}")) for c in cols}
-    )
-    return filled.drop(*[f"__om_{c}" for c in cols])
+    overall = base.agg(*[F.median(c).alias(c) for c in cols]).first()
+    return base.withColumns({c: F.coalesce(F.col(c), F.lit(overall[c]).cast("double")) for c in cols})
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls with each column's most frequent value; ties go to the smallest value.
 
-    A column with no values stays null. One global aggregate computes every mode.
+    A column with no values stays null. One global aggregate computes every mode; the
+    single row of modes is applied as constants.
     """
     cols = [c for c in cols if c in df.columns]
     if not cols:
         return df
-    modes = df.agg(*[F.mode(c, deterministic=True).alias(f"__mode_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(modes)).withColumns(
-        {c: F.coalesce(F.col(c), F.col(f"__mode_{c}")) for c in cols}
-    )
-    return filled.drop(*[f"__mode_{c}" for c in cols])
+    modes = df.agg(*[F.mode(c, deterministic=True).alias(c) for c in cols]).first()
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(modes[c]).cast(types[c])) for c in cols})
 
 
 def fill_from_column(df: DataFrame, target: str, source: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.rules import strategy_label, with_canonical_compound, with_track_type
 from stintwise.functions.text import compose_name, race_key
 from stintwise.operators import describe, features, joins, quality
+from stintwise.operators.ordering import running_totals
 from stintwise.session import fresh_path
 from stintwise.sources.tables import read_catalog, read_csv, read_table, write_csv
 
@@ -73,33 +74,12 @@ def sort_merged_rows(spark: SparkSession, folder: str) -> DataFrame:
     merged = merged_events(spark, folder)
     key = ["year", "race_name", "Driver", "stop"]
     counts = merged.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
-    order = [F.col(c).asc_nulls_last() for c in key]
-    ranked = _running_rank(counts, order, "__n")
-    out = joins.null_safe_join(merged, ranked.select(*[F.col(c).alias(f"__k_{c}") for c in key], "sort_rank"),
-                               [(c, f"__k_{c}") for c in key], "inner")
+    ranked = running_totals(counts, [F.col(c).asc_nulls_last() for c in key], ["__n"])
+    ranked = ranked.select(*[F.col(c).alias(f"__k_{c}") for c in key], (F.col("before___n") + 1).cast("bigint").alias("sort_rank"))
+    out = joins.null_safe_join(merged, ranked, [(c, f"__k_{c}") for c in key], "inner")
     return out.drop(*[f"__k_{c}" for c in key])
 
 
-def _running_rank(counts: DataFrame, order, n_col: str) -> DataFrame:
-    """1 + the number of rows before each key, for keys sorted by ``order``.
-
-    Keys are range-partitioned and sorted; each partition's total is summed into an offset
-    over the (small) table of partition totals, then added to the rank inside the partition.
-    """
-    sorted_keys = counts.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_pid = sorted_keys.withColumn("__pid", F.spark_partition_id())
-    local = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = with_pid.withColumn("__before", F.coalesce(F.sum(n_col).over(local), F.lit(0)))
-    totals = with_pid.groupBy("__pid").agg(F.sum(n_col).alias("__total"))
-    offsets = totals.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__total").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("__pid", "__offset")
-    return with_local.join(F.broadcast(offsets), "__pid").withColumn(
-        "sort_rank", (F.col("__offset") + F.col("__before") + 1).cast("bigint")
-    )
-
-
 def fill_stint_from_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Merged rows with a missing stint taken from the stop number, and the year as season."""
     m = merged_events(spark, folder)

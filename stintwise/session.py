@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cpus: int = 8, shuffle_partitions: int = 8, app: str = "stintwise") -> SparkSession:
+def local_session(
+    cpus: int = 8, shuffle_partitions: int = 8, app: str = "stintwise", driver_memory: str = "16g"
+) -> SparkSession:
     """A local session with adaptive execution on and the web UI off, for tests and benchmarks."""
     return (
         SparkSession.builder.master(f"local[{cpus}]")
@@ -20,6 +22,7 @@ def local_session(cpus: int = 8, shuffle_partitions: int = 8, app: str = "stintw
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
 
