@@ -45,22 +45,24 @@ def _accent_tables() -> tuple[str, str, str, str]:
         elif len(kept) > 1:
             multi.append((ch, kept))
     pairs = _PAIR_SEP.join(f"{k}{_KV_SEP}{v}" for k, v in multi)
-    multi_class = "[" + "".join(f"\\x{{{ord(k):x}}}" for k, _ in multi) + "]"
-    return "".join(src), "".join(dst), pairs, multi_class
+    return "".join(src), "".join(dst), pairs, "".join(k for k, _ in multi)
 
 
 def fold_accents(c: Column) -> Column:
     """NFKD, then delete every non-ASCII character: 'é' -> 'e', while 'ø' and 'ß' vanish.
 
-    Null stays null; the result is ASCII and folding twice equals folding once.
+    Null stays null; the result is ASCII and folding twice equals folding once. ASCII text,
+    the common case, is passed through after one cheap check.
     """
-    src, dst, pairs, multi_class = _accent_tables()
+    src, dst, pairs, multi_chars = _accent_tables()
     expansions = F.str_to_map(F.lit(pairs), F.lit(_PAIR_SEP), F.lit(_KV_SEP))
     expanded = F.array_join(
         F.transform(F.split(c, ""), lambda ch: F.coalesce(F.element_at(expansions, ch), ch)), ""
     )
-    with_expansions = F.when(c.rlike(multi_class), expanded).otherwise(c)
-    return F.regexp_replace(F.translate(with_expansions, src, dst), _NON_ASCII, "")
+    has_expansion = F.translate(c, multi_chars, _KV_SEP * len(multi_chars)).contains(_KV_SEP)
+    with_expansions = F.when(has_expansion, expanded).otherwise(c)
+    folded = F.regexp_replace(F.translate(with_expansions, src, dst), _NON_ASCII, "")
+    return F.when(c.rlike(_NON_ASCII), folded).otherwise(c)
 
 
 def trim_ws(c: Column) -> Column:

@@ -64,9 +64,21 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+FACT_TABLES = frozenset({"results", "pit_stops", "stint_telemetry"})
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one source table with its declared schema.
+
+    A fact table stored in fewer splits than the session has cores (a small file with one row
+    group) is spread over all cores; large inputs already scan in parallel and are left as read.
+    """
+    df = spark.read.schema(schema_of(name)).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name in FACT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_catalog(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
