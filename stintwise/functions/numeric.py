@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``, however often ``body`` refers to it.
+
+    Optimizer rewrites such as pushing a filter through a projection can copy an expression
+    into every place that uses it; binding it as a lambda variable keeps one evaluation.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def round_even(c: Column, places: int = 0) -> Column:
     """Round half to even on the decimal value: 2.5 -> 2, 3.5 -> 4, 0.25 to one place -> 0.2."""
     return F.bround(c, places)

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stintwise.functions.numeric import let
 from stintwise.functions.text import collapse_ws, fold_accents, title_case, trim_ws
 
 # Circuit-name keywords per track type, in priority order; the first list with a substring
@@ -59,21 +60,21 @@ def parse_duration(c: Column) -> Column:
     Seconds may exceed 59 ('1:75' -> 135). Signs, two colons, a leading '.', letters, ''
     and '\\N' give null.
     """
-    t = trim_ws(c)
-    ok = t.rlike(DURATION_TEXT)
-    minutes = F.regexp_extract(t, DURATION_TEXT, 1)
-    seconds = F.regexp_extract(t, DURATION_TEXT, 2)
-    fraction = F.regexp_extract(t, DURATION_TEXT, 3)
-    mm = F.when(minutes == "", F.lit(0.0)).otherwise(minutes.try_cast("double"))
-    ss = seconds.try_cast("double")
-    ms = F.when(fraction == "", F.lit(0.0)).otherwise(F.concat(F.lit("0."), fraction).try_cast("double"))
-    return F.when(ok, mm * 60 + ss + ms)
+
+    def value(t: Column) -> Column:
+        minutes = F.regexp_extract(t, DURATION_TEXT, 1)
+        fraction = F.regexp_extract(t, DURATION_TEXT, 3)
+        mm = F.when(minutes == "", F.lit(0.0)).otherwise(minutes.try_cast("double"))
+        ss = F.regexp_extract(t, DURATION_TEXT, 2).try_cast("double")
+        ms = F.when(fraction == "", F.lit(0.0)).otherwise(F.concat(F.lit("0."), fraction).try_cast("double"))
+        return F.when(t.rlike(DURATION_TEXT), mm * 60 + ss + ms)
+
+    return let(trim_ws(c), value)
 
 
 def positive_duration(c: Column) -> Column:
     """Parsed duration with values <= 0 treated as missing."""
-    d = parse_duration(c)
-    return F.when(d > 0, d)
+    return let(parse_duration(c), lambda d: F.when(d > 0, d))
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -126,10 +127,14 @@ def track_type(name: Column, keywords: Mapping[str, Sequence[str]] = TRACK_TYPE_
 
 def strategy_label(num_stops: Column, labels=STRATEGY_LABELS, default=STRATEGY_DEFAULT) -> Column:
     """Label a stop count: 0 'NoStop', 1-3 'n-stop', anything else (null included) '3+-stop'."""
-    out = F.lit(default)
-    for n, label in sorted(labels.items(), reverse=True):
-        out = F.when(num_stops == n, F.lit(label)).otherwise(out)
-    return F.when(num_stops.isNull(), F.lit(default)).otherwise(out)
+
+    def label(n: Column) -> Column:
+        out = F.lit(default)
+        for count, name in sorted(labels.items(), reverse=True):
+            out = F.when(n == count, F.lit(name)).otherwise(out)
+        return F.when(n.isNull(), F.lit(default)).otherwise(out)
+
+    return let(num_stops, label)
 
 
 def flag(cond: Column) -> Column:

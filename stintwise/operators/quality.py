@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from stintwise.functions.numeric import text_to_double
+from stintwise.functions.numeric import let, text_to_double
 from stintwise.functions.rules import positive_duration
 
 STINT_KEY = ("season", "race_name", "driver", "stint")
@@ -26,12 +26,15 @@ def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
 
 
 def _in_range_or_null(c: Column, lo=None, hi=None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (c >= lo)
-    if hi is not None:
-        cond = cond & (c <= hi)
-    return c.isNull() | cond
+    def check(v: Column) -> Column:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (v >= lo)
+        if hi is not None:
+            cond = cond & (v <= hi)
+        return v.isNull() | cond
+
+    return let(c, check)
 
 
 # Plausibility rules for pit stop deliveries, in the order they are checked:
