@@ -180,8 +180,30 @@ def training_input(train: DataFrame) -> DataFrame:
     return train.repartition(parallelism).persist()
 
 
-# Forest settings that bound memory per split search and speed up deep trees.
-FOREST_TUNING = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
+def forest_tuning(spark) -> dict:
+    """Forest settings that bound the memory of each split search and speed up deep trees.
+
+    Each running task may hold ``maxMemoryInMB`` of split statistics, so the budget is an
+    executor heap shared by its cores, with three quarters left for the data, the node-id
+    cache and the trees themselves; between 16 MB and 1 GB.
+    """
+    conf = spark.sparkContext.getConf()
+    cores = max(int(conf.get("spark.executor.cores", "0") or 0), 1)
+    if spark.sparkContext.master.startswith("local"):
+        heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
+        cores = spark.sparkContext.defaultParallelism
+    else:
+        heap_mb = _megabytes(conf.get("spark.executor.memory", "1g"))
+    budget = int(min(1024, max(16, heap_mb // (4 * cores))))
+    return {"maxMemoryInMB": budget, "cacheNodeIds": True, "checkpointInterval": 10}
+
+
+def _megabytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1 << 20}
+    t = text.strip().lower().rstrip("b")
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(int(t) / (1 << 20))
 
 
 def fit_predict_regression(
@@ -199,7 +221,8 @@ def fit_predict_regression(
     else:
         est = RandomForestRegressor(
             featuresCol="__vec", labelCol="__y", predictionCol="prediction", numTrees=num_trees, maxDepth=max_depth,
-            featureSubsetStrategy="all", bootstrap=True, seed=seed, minInstancesPerNode=1, **FOREST_TUNING,
+            featureSubsetStrategy="all", bootstrap=True, seed=seed, minInstancesPerNode=1,
+            **forest_tuning(rows.sparkSession),
         )
     train = training_input(train)
     fitted = est.fit(train)
@@ -229,7 +252,8 @@ def fit_predict_classifier(
     else:
         est = RandomForestClassifier(
             featuresCol="__vec", labelCol="__y", weightCol="__w", numTrees=num_trees, maxDepth=max_depth,
-            featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed, **FOREST_TUNING,
+            featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed,
+            **forest_tuning(rows.sparkSession),
         )
     train = training_input(train)
     fitted = est.fit(train)
