@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.numeric import nan_to_null, round_even
 from stintwise.functions.rules import flag, strategy_label, with_canonical_compound
-from stintwise.operators.quality import STINT_KEY, with_duration_seconds
+from stintwise.operators.quality import STINT_KEY, with_duration_seconds, with_group_values
 
 STOP_ENTITY = ("raceId", "driverId")
 STINT_ENTITY = ("season", "race_name", "driver")
@@ -39,11 +39,12 @@ def entity_stop_stats(pit_stops: DataFrame, entity: Sequence[str] = STOP_ENTITY)
 def stop_relative_pit_loss(pit_stops: DataFrame, race: Sequence[str] = ("raceId",)) -> DataFrame:
     """Each stop's duration minus the exact median stop duration of its race.
 
-    A race holds a bounded number of stops (cars x stops), so the race window is small.
+    The race medians are a grouped aggregate joined back, so a race with very many
+    deliveries is still spread over several tasks.
     """
     df = with_duration_seconds(pit_stops)
-    med = F.median("duration_seconds").over(Window.partitionBy(*race))
-    return df.withColumn("StopRelativePitLossSeconds", F.col("duration_seconds") - med)
+    df = with_group_values(df, race, {"__race_median": F.median("duration_seconds")})
+    return df.withColumn("StopRelativePitLossSeconds", F.col("duration_seconds") - F.col("__race_median")).drop("__race_median")
 
 
 def driver_avg_relative_pit_loss(pit_stops: DataFrame, entity: Sequence[str] = STOP_ENTITY) -> DataFrame:
@@ -104,19 +105,15 @@ def opening_last_compound(
 
 
 def _first_delivery_flag(df: DataFrame, key: Sequence[str], order_col: str = "recorded_at") -> DataFrame:
-    w = Window.partitionBy(*key)
-    return df.withColumn("__first", F.col(order_col) == F.min(order_col).over(w))
+    flagged = with_group_values(df, key, {"__first_at": F.min(order_col)})
+    return flagged.withColumn("__first", F.col(order_col) == F.col("__first_at")).drop("__first_at")
 
 
 def pivot_stint_compounds(
     telemetry: DataFrame, entity: Sequence[str] = STINT_ENTITY, stints: Sequence[int] = (1, 2, 3), default: str = "Unknown"
 ) -> DataFrame:
-    """Canonical compound of each entity's first delivery of stints 1-3, as columns.
-
-    The data is partitioned once by entity; the per-stint window and the entity aggregate
-    both reuse that partitioning.
-    """
-    base = _complete_entities(telemetry, entity).repartition(*entity)
+    """Canonical compound of each entity's first delivery of stints 1-3, as columns."""
+    base = _complete_entities(telemetry, entity)
     df = with_canonical_compound(_first_delivery_flag(base, [*entity, "stint"]), "tire_compound", "__compound")
     aggs = [
         F.coalesce(
@@ -131,7 +128,7 @@ def pivot_stint_lengths(
     telemetry: DataFrame, entity: Sequence[str] = STINT_ENTITY, stints: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """Length of each entity's first delivery of stints 1-3 (whole laps, 0 if missing) and mean stint."""
-    base = _complete_entities(telemetry, entity).repartition(*entity)
+    base = _complete_entities(telemetry, entity)
     df = _first_delivery_flag(base, [*entity, "stint"])
     aggs = [
         F.coalesce(

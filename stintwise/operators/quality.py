@@ -116,19 +116,36 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def with_group_values(df: DataFrame, key: Sequence[str], aggs: dict) -> DataFrame:
+    """Add per-group aggregates to every row: a grouped aggregate joined back on the key.
+
+    Missing key parts equal each other. Unlike a window, the aggregate is combined map-side
+    and the join lets adaptive execution split a hot key over several tasks, so one key
+    holding a large share of the rows never lands in a single task.
+    """
+    prefix = "__g_"
+    grouped = df.groupBy(*[F.col(k).alias(f"{prefix}{k}") for k in key]).agg(
+        *[expr.alias(name) for name, expr in aggs.items()]
+    )
+    cond = None
+    for k in key:
+        c = df[k].eqNullSafe(grouped[f"{prefix}{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(grouped, cond, "left").drop(*[f"{prefix}{k}" for k in key])
+
+
 def extreme_delivery_per_key(
     df: DataFrame, key: Sequence[str] = STINT_KEY, order_col: str = "recorded_at", latest: bool = True
 ) -> DataFrame:
     """Rows carrying their key's greatest (or smallest) ``order_col``; exact repeats once.
 
     Null key parts equal each other. Different rows tied on key and time are all kept.
-    The window and the de-duplication share one shuffle on the key.
+    Repeated deliveries of one key are collapsed map-side by the de-duplication.
     """
-    w = Window.partitionBy(*key)
-    pick = F.max(order_col) if latest else F.min(order_col)
     marker = "__extreme_at"
+    pick = F.max(order_col) if latest else F.min(order_col)
     return (
-        df.withColumn(marker, pick.over(w))
+        with_group_values(df, key, {marker: pick})
         .where(F.col(order_col) == F.col(marker))
         .drop(marker)
         .dropDuplicates()

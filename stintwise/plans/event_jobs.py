@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.rules import strategy_label, with_canonical_compound, with_track_type
@@ -217,8 +217,8 @@ def mean_points_by_strategy(spark: SparkSession, folder: str) -> DataFrame:
     r = read_table(spark, folder, "results").select("resultId", "raceId", "driverId", "points")
     p = read_table(spark, folder, "pit_stops")
     kept = quality.filter_plausible_pit_stops(joins.expand_to_stops(r, p))
-    w = Window.partitionBy("raceId", "driverId")
-    labelled = kept.withColumn("strategy_type", strategy_label(F.max("stop").over(w)))
+    labelled = quality.with_group_values(kept, ["raceId", "driverId"], {"__stops": F.max("stop")})
+    labelled = labelled.withColumn("strategy_type", strategy_label(F.col("__stops")))
     return describe.ranked_group_mean(labelled, "strategy_type", "points").select(
         "strategy_type", "rows", F.col("mean_points").alias("mean_points"), "rank"
     )

@@ -14,7 +14,7 @@ from stintwise.functions.rules import flag, parse_duration, with_canonical_compo
 from stintwise.functions.text import collapse_ws, compose_name, fold_accents, race_key, race_title
 from stintwise.operators import features, impute, quality, schema
 from stintwise.operators.joins import keyed_telemetry
-from stintwise.sources.tables import read_table, schema_of
+from stintwise.sources.tables import read_table
 
 TELEMETRY_ID = ("season", "race_name", "driver", "stint", "recorded_at")
 
@@ -149,8 +149,8 @@ def impute_category_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_telemetry_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every telemetry header with its normalized snake_case name."""
-    names = schema_of("stint_telemetry").fieldNames()
+    """Every header of the telemetry file, in file order, with its normalized snake_case name."""
+    names = spark.read.parquet(f"{folder.rstrip('/')}/stint_telemetry.parquet").columns
     rows = [(i + 1, n, schema.normalize_header(n)) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "position bigint, source_name string, normalized_name string")
 
