@@ -183,9 +183,9 @@ def training_input(train: DataFrame) -> DataFrame:
 def forest_tuning(spark) -> dict:
     """Forest settings that bound the memory of each split search and speed up deep trees.
 
-    Each running task may hold ``maxMemoryInMB`` of split statistics, so the budget is an
-    executor heap shared by its cores, with three quarters left for the data, the node-id
-    cache and the trees themselves; between 16 MB and 1 GB.
+    Each running task may hold ``maxMemoryInMB`` of split statistics, so the budget is the
+    executor heap less 512 MB (for the data, the node-id cache and the trees themselves),
+    halved and shared by its cores; between 16 MB and 1 GB.
     """
     conf = spark.sparkContext.getConf()
     cores = max(int(conf.get("spark.executor.cores", "0") or 0), 1)
@@ -194,7 +194,7 @@ def forest_tuning(spark) -> dict:
         cores = spark.sparkContext.defaultParallelism
     else:
         heap_mb = _megabytes(conf.get("spark.executor.memory", "1g"))
-    budget = int(min(1024, max(16, heap_mb // (4 * cores))))
+    budget = int(min(1024, max(16, (heap_mb - 512) // (2 * cores))))
     return {"maxMemoryInMB": budget, "cacheNodeIds": True, "checkpointInterval": 10}
 
 
