@@ -28,12 +28,40 @@ def _committed(spark: SparkSession, pattern: str) -> list[str]:
     return [p.rsplit("/", 1)[0] for p in glob_paths(spark, f"{pattern}/_SUCCESS")]
 
 
+def _batch_id(path: str, prefix: str) -> int:
+    return int(path.rsplit(f"{prefix}=", 1)[1].split("-")[0])
+
+
+def _live_parts(spark: SparkSession, log_root: str) -> list[str]:
+    """The newest committed snapshot and every committed batch after it."""
+    snapshots = _committed(spark, f"{log_root}/snapshot=*")
+    upto = _batch_id(snapshots[-1], "snapshot") if snapshots else -1
+    batches = [b for b in _committed(spark, f"{log_root}/batch=*") if _batch_id(b, "batch") > upto]
+    return ([snapshots[-1]] if snapshots else []) + batches
+
+
 def latest_from_log(spark: SparkSession, log_root: str, schema, key: Sequence[str]) -> DataFrame:
-    """The latest delivery of every key over all committed batches of a delivery log."""
+    """The latest delivery of every key over the log's snapshot and the batches after it."""
+    parts = _live_parts(spark, log_root)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return extreme_delivery_per_key(spark.read.schema(schema).parquet(*parts), key, latest=True)
+
+
+def compact_log(spark: SparkSession, log_root: str, schema, key: Sequence[str]) -> str | None:
+    """Write the current latest-per-key table as a snapshot covering every committed batch.
+
+    Readers then skip the batches it covers, so reading the log stays proportional to the
+    number of keys rather than to every delivery ever received. The batches are left in
+    place; an interrupted compaction leaves no committed snapshot and changes nothing.
+    """
     batches = _committed(spark, f"{log_root}/batch=*")
     if not batches:
-        return spark.createDataFrame([], schema)
-    return extreme_delivery_per_key(spark.read.schema(schema).parquet(*batches), key, latest=True)
+        return None
+    upto = max(_batch_id(b, "batch") for b in batches)
+    target = f"{log_root}/snapshot={upto:012d}-{uuid.uuid4().hex[:8]}"
+    latest_from_log(spark, log_root, schema, key).write.mode("errorifexists").parquet(target)
+    return target
 
 
 def append_batch(batch: DataFrame, batch_id: int, log_root: str, key: Sequence[str]) -> None:
@@ -144,6 +172,7 @@ __all__ = [
     "stream_latest",
     "upsert_latest",
     "latest_from_log",
+    "compact_log",
     "current_snapshot",
     "path_exists",
 ]

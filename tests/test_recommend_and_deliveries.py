@@ -76,3 +76,7 @@ def test_stream_replay_changes_nothing(spark, sf0001):
     deliveries.append_batch(batch, 99, f"{root}/log", key)
     replayed = deliveries.latest_from_log(spark, f"{root}/log", schema, key)
     assert _sorted(replayed.collect()) == rows
+    assert deliveries.compact_log(spark, f"{root}/log", schema, key)
+    deliveries.append_batch(batch.limit(50), 100, f"{root}/log", key)
+    compacted = deliveries.latest_from_log(spark, f"{root}/log", schema, key)
+    assert _sorted(compacted.collect()) == rows
