@@ -114,30 +114,55 @@ def stream_latest_stint_telemetry(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+TABLE_BUCKETS = 64
+
+
+def _manifest(spark: SparkSession, table_root: str) -> tuple[int, dict[int, str]]:
+    """The newest committed manifest of a keyed table: its version and bucket -> data folder."""
+    manifests = _committed(spark, f"{table_root}/manifest=*")
+    if not manifests:
+        return 0, {}
+    rows = spark.read.parquet(manifests[-1]).collect()
+    return _batch_id(manifests[-1], "manifest"), {r["bucket"]: r["path"] for r in rows}
+
+
 def current_snapshot(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    """The newest committed version of a keyed table, or an empty table."""
-    versions = _committed(spark, f"{table_root}/version=*")
-    if not versions:
+    """The current content of a keyed table, or an empty table."""
+    _, buckets = _manifest(spark, table_root)
+    if not buckets:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[-1])
+    return spark.read.schema(schema).parquet(*sorted(buckets.values()))
 
 
-def upsert_latest(deliveries: DataFrame, table_root: str, key: Sequence[str]) -> DataFrame:
+def upsert_latest(deliveries: DataFrame, table_root: str, key: Sequence[str], buckets: int = TABLE_BUCKETS) -> DataFrame:
     """Merge deliveries into a keyed table: changed keys updated, new keys inserted.
 
-    The new version is the latest row per key over the current version and the deliveries,
-    written to a new version folder. Rerunning on the same or overlapping deliveries
-    yields the same content; an interrupted write leaves the previous version current.
+    Rows live in hash buckets of the key. A merge rewrites only the buckets the deliveries
+    touch, as the latest row per key over their current rows and the deliveries, into a new
+    version folder, then commits a manifest naming every bucket's current folder. Rerunning
+    on the same or overlapping deliveries yields the same content; an interrupted merge
+    leaves the previous manifest current.
     """
     spark = deliveries.sparkSession
     schema = deliveries.schema
-    versions = _committed(spark, f"{table_root}/version=*")
-    current = spark.read.schema(schema).parquet(versions[-1]) if versions else spark.createDataFrame([], schema)
-    number = int(versions[-1].rsplit("version=", 1)[1].split("-")[0]) + 1 if versions else 1
-    merged = extreme_delivery_per_key(current.unionByName(deliveries), key, latest=True)
+    bucket_of = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    version, manifest = _manifest(spark, table_root)
+    incoming = deliveries.withColumn("__bucket", bucket_of)
+    touched = sorted(r[0] for r in incoming.select("__bucket").distinct().collect())
+    old = [manifest[b] for b in touched if b in manifest]
+    if old:
+        current = spark.read.schema(schema).parquet(*old).withColumn("__bucket", bucket_of)
+        incoming = current.unionByName(incoming)
+    merged = extreme_delivery_per_key(incoming, key, latest=True)
+    number = version + 1
     target = f"{table_root}/version={number:09d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    merged.write.partitionBy("__bucket").mode("errorifexists").parquet(target)
+    manifest.update({b: f"{target}/__bucket={b}" for b in touched})
+    rows = sorted(manifest.items())
+    spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{table_root}/manifest={number:09d}-{uuid.uuid4().hex[:8]}"
+    )
+    return current_snapshot(spark, table_root, schema)
 
 
 def upsert_pit_stops(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:

@@ -57,6 +57,10 @@ def test_upsert_is_idempotent_and_keeps_latest(spark, sf0001):
     assert _sorted(first.collect()) == _sorted(again.collect())
     keys = first.groupBy("raceId", "driverId", "stop").agg(F.countDistinct("recorded_at").alias("n"))
     assert keys.where("n > 1").count() == 0
+    late = first.where("raceId % 7 = 0").withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 30 DAYS"))
+    after = deliveries.upsert_latest(late, root, ("raceId", "driverId", "stop"))
+    assert after.count() == first.count()
+    assert _sorted(after.where("raceId % 7 = 0").collect()) == _sorted(late.collect())
 
 
 def _sorted(rows):
