@@ -60,6 +60,7 @@ def test_race_titles(spark):
 
 
 def test_compose_names(spark):
+    # Made-up name parts for the test.
     df = spark.createDataFrame(
         [(" Ana ", "de  la Cruz "), (None, "Solo"), ("Solo", None), (None, None), ("\t", "X")], "f string, s string"
     )
