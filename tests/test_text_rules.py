@@ -90,3 +90,42 @@ def test_track_types(spark):
 def test_strategy_labels(spark):
     got = _one(spark, [0, 1, 2, 3, 4, None], strategy_label, "bigint")
     assert got == ["NoStop", "1-stop", "2-stop", "3-stop", "3+-stop", "3+-stop"]
+
+
+def _duration_by_rule(text):
+    """The duration rule written directly in Python, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(?:([0-9]+):)?([0-9]+)(?:\.([0-9]+))?", text.strip())
+    if not m:
+        return None
+    minutes = float(m.group(1) or 0.0)
+    fraction = float(f"0.{m.group(3)}") if m.group(3) else 0.0
+    return minutes * 60 + float(m.group(2)) + fraction
+
+
+DURATION_PIECES = st.sampled_from(["0", "1", "12", "59", "75", ":", ".", "5", "250", " ", "-", "a", " ", "\t", ""])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(DURATION_PIECES, max_size=6).map("".join), min_size=1, max_size=10))
+def test_duration_matches_rule(spark, texts):
+    assert _one(spark, texts, parse_duration) == [_duration_by_rule(t) for t in texts]
+
+
+def _race_key_by_rule(text):
+    """The merge race-key rule written directly in Python, for comparison."""
+    if text is None:
+        return None
+    return " ".join(text.strip().lower().replace("grand prix", "gp").split())
+
+
+KEY_PIECES = st.sampled_from(["Grand", "Prix", "GRAND PRIX", "grand prix", " ", "  ", " ", "\t", "São", "GP", "x"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(KEY_PIECES, max_size=6).map("".join), min_size=1, max_size=10))
+def test_race_key_matches_rule(spark, texts):
+    assert _one(spark, texts, race_key) == [_race_key_by_rule(t) for t in texts]
