@@ -54,14 +54,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/stintwise/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that backs it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob pattern, sorted."""
     jvm = spark.sparkContext._jvm

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.operators.quality import STINT_KEY, STOP_KEY, extreme_delivery_per_key, tag_pit_stop_rejections
-from stintwise.session import fresh_path, glob_paths, path_exists
+from stintwise.session import fresh_path, glob_paths
 from stintwise.sources.tables import read_table, schema_of
 
 log = logging.getLogger(__name__)
@@ -199,5 +199,4 @@ __all__ = [
     "latest_from_log",
     "compact_log",
     "current_snapshot",
-    "path_exists",
 ]
