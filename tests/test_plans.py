@@ -50,3 +50,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     x = sorted(quality.extreme_delivery_per_key(t, latest=True).collect(), key=_row_key)
     y = sorted(quality.extreme_delivery_per_key(t.repartition(5).orderBy(F.rand(1)), latest=True).collect(), key=_row_key)
     assert x == y
+
+
+def test_hot_key_results_match_brute_force(spark):
+    import datetime as dt
+    import statistics
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(1, 1, 1, f"{20 + (i % 7)}.{i % 10}", base + dt.timedelta(seconds=i % 50)) for i in range(3000)]
+    rows += [(r, 2, 1, f"{21 + r % 5}.5", base) for r in range(2, 2002) for _ in range(3)]
+    stops = spark.createDataFrame(rows, "raceId bigint, driverId bigint, stop bigint, duration string, recorded_at timestamp")
+    latest = quality.extreme_delivery_per_key(stops, ("raceId", "driverId", "stop"), latest=True)
+    hot = [r for r in rows if r[0] == 1]
+    top = max(r[4] for r in hot)
+    assert latest.where("raceId = 1").count() == len({r for r in hot if r[4] == top})
+    loss = features.stop_relative_pit_loss(stops).where("raceId = 1").select("duration_seconds", "StopRelativePitLossSeconds")
+    med = statistics.median(float(r[3]) for r in hot)
+    assert all(abs(r[1] - (r[0] - med)) < 1e-9 for r in loss.collect())
