@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -14,7 +14,7 @@ def local_session(
     cpus: int = 8, shuffle_partitions: int = 8, app: str = "stintwise", driver_memory: str = "16g"
 ) -> SparkSession:
     """A local session with adaptive execution on and the web UI off, for tests and benchmarks."""
-    return (
+    spark = (
         SparkSession.builder.master(f"local[{cpus}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -25,30 +25,35 @@ def local_session(
         .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
+    shared_root(spark)
+    return spark
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for durable outputs, taken from ``spark.checkpoint.dir``.
+    """The cluster's shared folder for checkpoints and durable outputs, from ``spark.checkpoint.dir``.
 
-    On a local master with no folder configured, a fresh temporary folder is created and
-    registered as the checkpoint folder. On a cluster the setting is required, because a
-    machine-local folder would not survive the loss of an executor.
+    Without that setting the context's checkpoint folder is used, and a local master that has
+    neither gets a fresh temporary folder. A cluster must name a shared folder, because a
+    machine-local one would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    active = context._jsc.sc().getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or (active.get() if active.isDefined() else None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="stintwise-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+    if not active.isDefined():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so later steps start from there."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/stintwise/{name}/run-{uuid.uuid4().hex[:12]}"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from datetime import date, datetime
 
 import duckdb
@@ -22,10 +21,6 @@ def data_root() -> str:
 def spark():
     session = local_session(cpus=8, shuffle_partitions=8, app="stintwise-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="stintwise-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
