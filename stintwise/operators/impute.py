@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.numeric import nan_to_null
-from stintwise.operators.joins import broadcast_if_small
 
 
 def impute_group_median(df: DataFrame, cols: Sequence[str], group: str | None = "season") -> DataFrame:
@@ -16,8 +15,7 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], group: str | None =
 
     Rows with a null group lose their own value in the first step, as a grouped transform
     leaves them out, and so take the overall median. All columns are filled from one
-    grouped aggregate and one global aggregate. The group table is broadcast only after
-    its size is checked.
+    grouped aggregate and one global aggregate.
     """
     cols = [c for c in cols if c in df.columns]
     if not cols:
@@ -27,7 +25,6 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], group: str | None =
         meds = base.where(F.col(group).isNotNull()).groupBy(group).agg(
             *[F.median(c).alias(f"__gm_{c}") for c in cols]
         )
-        meds = broadcast_if_small(meds)
         base = base.join(meds, group, "left").withColumns(
             {c: F.when(F.col(group).isNotNull(), F.coalesce(F.col(c), F.col(f"__gm_{c}"))) for c in cols}
         ).drop(*[f"__gm_{c}" for c in cols])

@@ -10,22 +10,6 @@ from pyspark.sql import functions as F
 from stintwise.functions.text import compose_name, driver_key, race_key
 from stintwise.operators.quality import filter_range, filter_team
 
-# Broadcast limit for derived tables whose size is only known once they are computed.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize a derived table and mark it for broadcast only when it is proven small.
-
-    The table is checkpointed to the shared folder (so its lineage is cut and it is
-    computed once) and counted; above ``max_rows`` it is returned unmarked and the join
-    falls back to a shuffle join.
-    """
-    materialized = small.checkpoint(eager=True)
-    if materialized.count() <= max_rows:
-        return F.broadcast(materialized)
-    return materialized
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], how: str = "left") -> DataFrame:
     """Join on column pairs where missing keys equal each other (``<=>``)."""

@@ -23,7 +23,6 @@ from stintwise.functions.numeric import nan_to_null
 from stintwise.functions.rules import hash_fraction
 
 SPLIT_BUCKETS = 1 << 16
-MAX_CATEGORIES = 10_000
 
 
 def seeded_split(
@@ -125,16 +124,16 @@ class OneHotModel:
 
 
 def fit_onehot(train: DataFrame, cols: Sequence[str]) -> OneHotModel:
-    """Fit mode imputation (ties to the smallest) and category lists on training rows."""
-    modes_row = train.agg(*[F.mode(c, deterministic=True).alias(c) for c in cols]).first()
-    modes = {c: modes_row[c] for c in cols}
-    long = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("col"), F.coalesce(F.col(c), F.lit(modes[c])).alias("v")) for c in cols])))
-    distinct = long.where(F.col("v").isNotNull()).groupBy("col").agg(F.array_sort(F.collect_set("v")).alias("cats"))
-    sizes = distinct.select("col", F.size("cats").alias("n")).collect()
-    if any(r["n"] > MAX_CATEGORIES for r in sizes):
-        raise ValueError(f"a categorical feature has more than {MAX_CATEGORIES} categories")
-    cats = {r["col"]: list(r["cats"]) for r in distinct.collect()}
-    return OneHotModel(modes, {c: cats.get(c, []) for c in cols})
+    """Fit mode imputation (ties to the smallest) and category lists on training rows.
+
+    Values are counted across the cluster; only distinct values reach the driver.
+    """
+    long = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("v")) for c in cols])))
+    counts: dict[str, dict] = {c: {} for c in cols}
+    for r in long.where(F.col("v").isNotNull()).groupBy("col", "v").count().collect():
+        counts[r["col"]][r["v"]] = r["count"]
+    modes = {c: min(found, key=lambda v: (-found[v], v), default=None) for c, found in counts.items()}
+    return OneHotModel(modes, {c: sorted(found) for c, found in counts.items()})
 
 
 @dataclass

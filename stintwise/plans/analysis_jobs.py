@@ -12,6 +12,7 @@ from stintwise.operators import describe, features, impute, metrics, ml, quality
 from stintwise.plans.prepare_jobs import prepared_strategy_rows
 from stintwise.plans.source_jobs import pivot_stint_lengths
 from stintwise.sources.tables import read_table
+from stintwise.session import checkpointed
 
 
 def describe_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +75,9 @@ DESCRIBE_TEXT = ("TrackType", "StrategyType", "OpeningCompound", "LastCompound",
 DESCRIBE_MODES = ("TrackType", "StrategyType", "OpeningCompound", "LastCompound")
 DESCRIBE_INTEGERS = ("FinishPosition", "GridPosition", "NumStops", "FirstPitLap", "SecondPitLap", "Stint1Length", "Stint2Length", "Stint3Length")
 
+# The local pit clock rarely parses as a duration.
+MAY_BE_MISSING = ("PitTimeSeconds",)
+
 
 def reclean_for_description(prepared: DataFrame) -> DataFrame:
     """The stricter descriptive cleaning pass of the prepared table."""
@@ -90,7 +94,7 @@ def reclean_for_description(prepared: DataFrame) -> DataFrame:
             df = df.where(F.col(c) != 0)
     df = impute.impute_group_median(df, [c for c in DESCRIBE_NUMERIC if c in df.columns], "Season" if "Season" in df.columns else None)
     df = impute.impute_mode(df, [c for c in DESCRIBE_MODES if c in df.columns])
-    df = quality.drop_incomplete(df)
+    df = quality.drop_incomplete(df, [c for c in df.columns if c not in MAY_BE_MISSING])
     return schema.whole_counts(df, [c for c in DESCRIBE_INTEGERS if c in df.columns])
 
 
@@ -109,7 +113,7 @@ def describe_strategy_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     compound, strategy mix by track type, median temperatures, correlations, the pit-loss
     histogram, box statistics and points-vs-grid counts.
     """
-    clean = reclean_for_description(prepared_strategy_rows(spark, folder)).checkpoint()
+    clean = checkpointed(reclean_for_description(prepared_strategy_rows(spark, folder)))
     parts = [
         _long(describe.describe_numeric(clean, [c for c in DESCRIBE_NUMERIC if c in clean.columns]), "numeric", ["column_name"],
               ["count", "mean", "median", "stddev", "min", "max"]),
@@ -164,9 +168,9 @@ def compare_outcome_models(spark: SparkSession, folder: str, seed: int = 42, num
     key = [F.col(c) for c in prepared.columns]
     if "RacePoints" in prepared.columns:
         rows = prepared.where(F.col("RacePoints").isNotNull())
-        split = ml.seeded_split(rows, key, seed).checkpoint()
+        split = checkpointed(ml.seeded_split(rows, key, seed))
         prep = ml.fit_feature_prep(split.where(F.col("split") == "train"), numeric, categorical)
-        data = prep.transform(split).checkpoint()
+        data = checkpointed(prep.transform(split))
         for model in ("linear", "forest"):
             scored = ml.fit_predict_regression(data, "RacePoints", model, seed, num_trees)
             m = metrics.regression_metrics(scored.where(F.col("split") == "test"), "RacePoints", "prediction")
@@ -176,14 +180,14 @@ def compare_outcome_models(spark: SparkSession, folder: str, seed: int = 42, num
             ))
     if "IsPodium" in prepared.columns:
         rows = prepared.where(F.col("IsPodium").isNotNull())
-        split = ml.stratified_split(rows, key, "IsPodium", seed).checkpoint()
+        split = checkpointed(ml.stratified_split(rows, key, "IsPodium", seed))
         train = split.where(F.col("split") == "train")
         prep = ml.fit_feature_prep(train, numeric, categorical)
-        data = prep.transform(split).checkpoint()
+        data = checkpointed(prep.transform(split))
         weights = ml.balanced_weights(train, "IsPodium")
         for model in ("logistic", "forest"):
             scored = ml.fit_predict_classifier(data, "IsPodium", model, weights, seed, num_trees)
-            test = scored.where(F.col("split") == "test").withColumn("__pred", metrics.threshold("probability")).checkpoint()
+            test = checkpointed(scored.where(F.col("split") == "test").withColumn("__pred", metrics.threshold("probability")))
             conf = metrics.confusion_metrics(test, "IsPodium", "__pred")
             auc = metrics.roc_auc(test, "IsPodium", "probability").first()["auc"]
             results.append(conf.withColumn("auc", round_even(F.lit(auc).cast("double"), 3)).select(

@@ -57,7 +57,7 @@ def merge_team_race_events(
     written = read_csv(spark, path, MERGED_SCHEMA)
     counts = dataset_counts_of(written).first()
     log.info("merged events at %s: %d rows, %d races, %d drivers", path, counts["rows"], counts["races"], counts["drivers"])
-    return written
+    return joins.sort_merged(written)
 
 
 def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from stintwise.functions.rules import flag, positive_duration, strategy_label
 from stintwise.operators import metrics, ml
 from stintwise.plans.event_jobs import circuit_track_types
 from stintwise.sources.tables import read_table
+from stintwise.session import checkpointed
 
 NUMERIC = ("grid_position", "num_stops", "first_pit_lap", "avg_pit_seconds")
 CATEGORICAL = ("track_type", "strategy_type")
@@ -46,7 +47,7 @@ def entry_model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return entry_model_features(spark, folder).checkpoint()
+    return checkpointed(entry_model_features(spark, folder))
 
 
 def _split(rows: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def stratified_podium_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared(rows: DataFrame) -> tuple[DataFrame, ml.FeaturePrep]:
-    split = rows.checkpoint()
+    split = checkpointed(rows)
     prep = ml.fit_feature_prep(split.where(F.col("split") == "train"), NUMERIC, CATEGORICAL)
     return prep.transform(split), prep
 

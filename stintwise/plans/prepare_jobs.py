@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators import joins, prepare
 from stintwise.plans.event_jobs import merged_events
-from stintwise.session import fresh_path
+from stintwise.session import checkpointed, fresh_path
 from stintwise.sources.tables import read_catalog, read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def build_strategy_features(spark: SparkSession, folder: str) -> DataFrame:
 def prepared_strategy_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared strategy table, materialized once in the shared folder and read back."""
     df = build_strategy_features(spark, folder)
-    return df.checkpoint()
+    return checkpointed(df)
 
 
 def prepare_strategy_dataset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
