@@ -70,7 +70,7 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, sha1: str
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(3, zlib.DEFLATED, 31)
     return packer.compress(VERSION + _lines(headers) + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
