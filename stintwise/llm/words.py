@@ -75,6 +75,40 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(hash_windows(words, width))
 
 
+def shingles_by_text(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of many texts at once, repeats included: the index of each one's text, and its hash.
+
+    ``words`` and ``offsets`` come from :func:`hash_words`; the hashes equal those of :func:`shingle_set`.
+    """
+    sizes = np.diff(offsets)
+    windows = hash_windows(words, width)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[: len(windows)]
+    inside = np.arange(len(windows)) + width <= offsets[1:][owner]
+    owners, found = [owner[inside]], [windows[inside]]
+    for n in range(1, width):
+        short = np.flatnonzero(sizes == n)
+        if len(short):
+            owners.append(short)
+            found.append(hash_windows(words, n)[offsets[short]] + np.uint64(n))
+    return np.concatenate(owners), np.concatenate(found)
+
+
+def distinct_by_owner(owner: np.ndarray, found: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Each owner's distinct values, sorted by ``weight`` (below 256, the same for equal values), then value.
+
+    Returns owners, the start of each one's values, their number, and all values.
+    """
+    order = np.lexsort((found, owner if weight is None else owner * 256 + weight))
+    owner, found = owner[order], found[order]
+    fresh = np.ones(len(owner), bool)
+    fresh[1:] = (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])
+    owner, found = owner[fresh], found[fresh]
+    first = np.ones(len(owner), bool)
+    first[1:] = owner[1:] != owner[:-1]
+    starts = np.flatnonzero(first)
+    return owner[starts], starts, np.diff(np.append(starts, len(owner))), found
+
+
 def text_slices(texts: Sequence[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
     """Slices of a batch of UTF-8 texts, each with the index of its first text; null becomes empty."""
     first, held, size = 0, [], 0
