@@ -8,7 +8,8 @@ Text columns keep their raw values; cleaning happens in the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 SCHEMAS: dict[str, str] = {
     "constructors": "constructorId BIGINT, constructorRef STRING, name STRING, nationality STRING",
@@ -45,8 +46,6 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Tables that keep their size at every scale; safe to broadcast.
-
 SOURCE_TABLES = (
     "constructors",
     "drivers",
@@ -103,3 +102,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+# Cells that mean "no value" in archived CSV files, besides the empty one; case counts.
+MISSING_CELLS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One source table from ``<folder>/<name>.csv`` with its declared schema and missing cells as null.
+
+    All other text survives unchanged. A header, row or number that does not fit the schema is an error.
+    """
+    schema = schema_of(name)
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    options = CSV_OPTIONS | {"emptyValue": "", "enforceSchema": "false", "mode": "FAILFAST"}
+    cells = spark.read.options(**options).schema(text).csv(f"{folder.rstrip('/')}/{name}.csv")
+    return cells.select(*[F.when(~F.col(f.name).isin("", *MISSING_CELLS), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema])

@@ -476,3 +476,30 @@ APPROX_MEDIAN_STOPS_PER_SEASON_SQL = f"""
 SELECT ra.year, count(*) AS stops FROM (SELECT raceId, {_duration('duration')} AS d FROM pit_stops) p
 JOIN races ra ON p.raceId = ra.raceId WHERE p.d IS NOT NULL AND ra.year IS NOT NULL GROUP BY ra.year
 """
+
+TEAM_SEASON_OUTCOMES_SQL = f"""
+WITH s AS (
+  SELECT year, r.constructorId, any_value(c.name) AS team, count(*) AS entries, avg(n.finish_position) AS mean_finish_position,
+         avg(is_podium) AS podium_rate, avg(is_points_finish) AS points_rate, coalesce(sum(n.points), 0)::DOUBLE AS total_points
+  FROM results r JOIN races USING (raceId) JOIN ({NULL_OUT_OF_RANGE_RESULTS_SQL}) n USING (resultId)
+  JOIN ({OUTCOME_FLAGS_SQL}) f USING (resultId) LEFT JOIN constructors c ON c.constructorId = r.constructorId
+  GROUP BY year, r.constructorId
+)
+SELECT *, rank() OVER (PARTITION BY year ORDER BY total_points DESC) AS standing FROM s
+"""
+
+PIT_LOSS_BY_TEAM_SEASON_SQL = f"""
+WITH d AS (
+  SELECT raceId, driverId, {_positive_duration('duration')} AS duration_seconds, stop, lap FROM ({UPSERT_PIT_STOPS_SQL})
+), p AS (SELECT *, median(duration_seconds) OVER (PARTITION BY raceId) AS middle FROM d WHERE {_PLAUSIBLE} AND duration_seconds IS NOT NULL),
+q AS (
+  SELECT year, constructorId, count(*) AS stops, quantile_cont(duration_seconds - middle, [0.25, 0.5, 0.75]) AS q
+  FROM p JOIN (SELECT DISTINCT raceId, driverId, constructorId FROM results) USING (raceId, driverId) JOIN races USING (raceId)
+  GROUP BY year, constructorId
+), s AS (
+  SELECT year, constructorId, name AS team, stops, round(q[2], 6) AS median_loss, round(q[1], 6) AS q1_loss,
+         round(q[3], 6) AS q3_loss, round(q[3] - q[1], 6) AS iqr_loss
+  FROM q LEFT JOIN constructors USING (constructorId)
+)
+SELECT *, rank() OVER (PARTITION BY year ORDER BY median_loss) AS rank FROM s
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stintwise import sql
-from stintwise.plans import analysis_jobs, event_jobs, model_jobs, source_jobs
+from stintwise.plans import analysis_jobs, event_jobs, model_jobs, season_jobs, source_jobs
 from stintwise.streaming import deliveries
 
 from .conftest import assert_same_rows
@@ -61,6 +61,8 @@ CASES = {
     "pit_loss_histogram": (analysis_jobs.pit_loss_histogram, sql.PIT_LOSS_HISTOGRAM_SQL),
     "pit_loss_box_stats": (analysis_jobs.pit_loss_box_stats, sql.PIT_LOSS_BOX_STATS_SQL),
     "stint_length_box_stats": (analysis_jobs.stint_length_box_stats, sql.STINT_LENGTH_BOX_STATS_SQL),
+    "team_season_outcomes": (season_jobs.team_season_outcomes, sql.TEAM_SEASON_OUTCOMES_SQL),
+    "pit_loss_by_team_season": (season_jobs.pit_loss_by_team_season, sql.PIT_LOSS_BY_TEAM_SEASON_SQL),
     "upsert_pit_stops": (deliveries.upsert_pit_stops, sql.UPSERT_PIT_STOPS_SQL),
     "validate_pit_stop_rows": (deliveries.validate_pit_stop_rows, sql.VALIDATE_PIT_STOP_ROWS_SQL),
     "stream_latest_stint_telemetry": (deliveries.stream_latest_stint_telemetry, sql.STREAM_LATEST_STINT_TELEMETRY_SQL),
