@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -139,14 +139,10 @@ def extreme_delivery_per_key(
 ) -> DataFrame:
     """Rows carrying their key's greatest (or smallest) ``order_col``; exact repeats once.
 
-    Null key parts equal each other. Different rows tied on key and time are all kept.
-    Repeated deliveries of one key are collapsed map-side by the de-duplication.
+    Null key parts equal each other. Different rows tied on key and time are all kept, rows without a
+    time are not. Spark drops the later rows of each key before the shuffle, which de-duplication reuses.
     """
-    marker = "__extreme_at"
-    pick = F.max(order_col) if latest else F.min(order_col)
-    return (
-        with_group_values(df, key, {marker: pick})
-        .where(F.col(order_col) == F.col(marker))
-        .drop(marker)
-        .dropDuplicates()
-    )
+    rows = df.where(F.col(order_col).isNotNull())
+    order = F.col(order_col).desc() if latest else F.col(order_col).asc()
+    place = F.rank().over(Window.partitionBy(*key).orderBy(order))
+    return rows.withColumn("__place", place).where("__place = 1").drop("__place").dropDuplicates()

@@ -37,6 +37,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     assert "ReadSchema: struct<raceId:bigint,year:bigint>" in plan
 
 
+def test_latest_deliveries_shuffle_once_and_prune_first(spark, sf0001):
+    plan = _plan(quality.extreme_delivery_per_key(read_table(spark, sf0001, "stint_telemetry")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert plan.count("WindowGroupLimit") == 2
+
+
 def _row_key(row):
     return tuple((x is None, str(x)) for x in row)
 
