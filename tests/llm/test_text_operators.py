@@ -172,3 +172,12 @@ def test_repeated_rows_and_missing_ids(documents):
     n = 3 * len(TEXTS)
     for result in (near_duplicate_groups(odd), remove_repeated_passages(odd), remove_repeated_lines(odd), mix_sources(odd)[1]):
         assert result.count() == n
+
+
+def test_repeated_rows_keep_their_lines(spark):
+    """A document that comes twice is no copy of itself, in whichever partitions its rows lie."""
+    rows = [(1, f"{passage(0, 9)}\n{passage(20, 9)}")] * 2 + [(2, f"{passage(0, 9)}\n{passage(40, 9)}")] * 2
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 4):
+        got = [(r.doc_id, r.text) for r in remove_repeated_lines(table.coalesce(1).repartition(parts)).collect()]
+        assert sorted(got) == [rows[0]] * 2 + [(2, passage(40, 9))] * 2
