@@ -158,25 +158,30 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST
             payloads = [x or b"" for x in batch.column("html").to_pylist()]
             names = [digest(x) for x in payloads]
             records = [record_bytes(i, u, x, s, len(x), None) for i, u, x, s in zip(ids, urls, payloads, names)]
-            columns = [pa.array(names), pa.array(list(map(len, payloads)), pa.int64()), pa.array(records, pa.binary())]
+            hexes = [base64.b32decode(s).hex() for s in names]
+            columns = [pa.array(hexes, pa.string()), pa.array(list(map(len, payloads)), pa.int64()), pa.array(records, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), *columns], ["page_id", "url", "sha1", "size", "record"]
+                [batch.column("page_id"), batch.column("url"), *columns], ["page_id", "url", "sha1_hex", "size", "record"]
             )
 
     def revisited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [
-                r["record"] or record_bytes(r["page_id"], r["url"], b"", r["sha1"], r["size"], r["latest"])
+                r["record"]
+                or record_bytes(
+                    r["page_id"], r["url"], b"", base64.b32encode(bytes.fromhex(r["sha1_hex"])).decode(), r["size"], r["latest"]
+                )
                 for r in batch.to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     rows = pages.select("page_id", "url", F.col("html").cast("binary").alias("html"))
-    records = rows.mapInArrow(packed, "page_id long, url string, sha1 string, size long, record binary")
+    records = rows.mapInArrow(packed, "page_id long, url string, sha1_hex string, size long, record binary")
     digests = rows.select("page_id", F.sha1(F.coalesce("html", F.lit(b""))).alias("sha1_hex"), F.length(F.coalesce("html", F.lit(b""))).alias("bytes"))
     latest = digests.where(F.col("bytes") >= least_revisit_bytes).groupBy("sha1_hex").agg(F.max("page_id").alias("latest"))
-    older = digests.join(latest, "sha1_hex").where("page_id < latest").select("page_id", "latest").distinct()
-    stored = records.join(older, "page_id", "left").withColumn("record", F.when(F.col("latest").isNull(), F.col("record")))
+    # A page may come with several payloads, and each has a latest page of its own.
+    older = digests.join(latest, "sha1_hex").where("page_id < latest").select("page_id", "sha1_hex", "latest").distinct()
+    stored = records.join(older, ["page_id", "sha1_hex"], "left").withColumn("record", F.when(F.col("latest").isNull(), F.col("record")))
     (
         stored.mapInArrow(revisited, "value binary")
         .select(F.col("value").cast("string"))

@@ -76,6 +76,18 @@ def test_archives_round_trip(spark):
     assert bytes(rows[5].payload).decode() == pages[4][2]
 
 
+def test_every_payload_of_a_page_is_stored(spark):
+    """Page 5 has three payloads: two with later copies, and one of its own."""
+    pages = [(5, "x"), (9, "x"), (5, "y"), (5, "z"), (7, "z")]
+    path = fresh_path(spark, "warc-test")
+    write_archives(spark.createDataFrame([(i, "u", t) for i, t in pages], "page_id long, url string, html string"), path)
+    rows = read_archives(spark, path).where("record_type <> 'gap'").collect()
+    assert sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in rows) == sorted(
+        (i, digest(t.encode()), later) for (i, t), later in zip(pages, (9, 0, 0, 7, 0))
+    )
+    assert sorted(bytes(r.payload) for r in rows if r.record_type == "response") == [b"x", b"y", b"z"]
+
+
 def test_salvage_skips_damage_and_reports_it():
     """Records with deliberately corrupted bytes between and inside them."""
     records = [record_bytes(i, "u", b"page %d" % i * 50, digest(b"page %d" % i * 50), 300, None) for i in range(5)]
