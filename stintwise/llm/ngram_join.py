@@ -6,10 +6,11 @@ hashes of each of its documents. Hashes fall at random, so two sets with a Jacca
 or more share no such shingle with a probability of at most 0.2 ** 24, far below that of two
 shingles having the same 64-bit hash.
 
-Inside a cell, each set is a point: its shingles are hashed into 64 groups and the point holds
-the number in each group. The sum of the smaller coordinates of two points is at least the
-overlap of their sets, so an R-tree over the points finds every pair that can reach the
-threshold, and the surviving pairs are verified on the full sets.
+Inside a cell, each set is a point: its shingles are hashed into groups, more for a larger set, and
+the point holds the number in each group. The sum of the smaller coordinates of two points is at
+least the overlap of their sets, so an R-tree over the points finds every pair that can reach the
+threshold, and the surviving pairs are verified on the full sets. A passage that many documents
+share fills a cell with them; such a cell is cut into chunks, and each task searches two of them.
 
 Large groups of near copies never become all their pairs: each document is first verified
 against the smallest document of each of its cells, and the trees then search only for pairs
@@ -34,8 +35,14 @@ from stintwise.llm.words import mixed, shingle_set, words_by_text
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 SIGNATURE = 24
-GROUPS = 64
+# Groups of a set's shingles, a power of two. With about 25 shingles in a group, unrelated sets seem to overlap
+# enough, so a group has 8 until a point would take more than 8 KB.
+LEAST_GROUPS, MOST_GROUPS = 64, 4096
+GROUP_SHINGLES = 8
 LEAF = 32
+CHUNK_ROWS = 1024
+# Pairs that a task holds before it returns them.
+PAIR_ROWS = 100_000
 
 _PROFILE = "doc_id long, n_shingles long, key_a long, key_b long, signature array<long>, counts binary"
 
@@ -44,6 +51,13 @@ def _long(x: np.ndarray) -> np.ndarray:
     return np.asarray(x, np.uint64).view(np.int64)
 
 
+def group_counts(found: np.ndarray) -> bytes:
+    """The number of shingles in each group of a set."""
+    groups = min(MOST_GROUPS, max(LEAST_GROUPS, 1 << (len(found) // GROUP_SHINGLES).bit_length()))
+    groups = max(groups, 1 << (len(found) >> 15).bit_length())  # so that counts fit in 16 bits
+    return np.bincount(found & np.uint64(groups - 1), minlength=groups).astype("<u2").tobytes()
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sums, xors, low, counts = [], [], [], [], []
@@ -53,7 +67,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums.append(mixed(found + np.uint64(1)).sum(dtype=np.uint64))
             xors.append(np.bitwise_xor.reduce(mixed(found), initial=np.uint64(0)))
             low.append(found[:SIGNATURE])
-            counts.append(np.bincount(found & np.uint64(GROUPS - 1), minlength=GROUPS).astype("<u4").tobytes())
+            counts.append(group_counts(found))
         if sizes:
             ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
             signature = pa.ListArray.from_arrays(ends, pa.array(_long(np.concatenate(low))))
@@ -109,39 +123,82 @@ class CountTree:
         return self.order[at]
 
 
-def _cell_pairs(ids: np.ndarray, parts: np.ndarray, home: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Pairs of one cell that may reach the threshold and lie in different components."""
-    tree, found = CountTree(counts), []
-    for i in np.flatnonzero(home):
-        near = tree.search(counts[i])
-        near = near[(parts[near] != parts[i]) & (~home[near] | (ids[near] < ids[i]))]
-        found.append(np.stack((np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])), 1))
-    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+def count_points(counts: list[bytes]) -> np.ndarray:
+    """One row for each set; sets with more groups than others have them added up to as many."""
+    width = min(map(len, counts)) // 2
+    rows = np.frombuffer(b"".join(counts), "<u2").reshape(-1, width).astype(np.int32)
+    folds = np.array([len(x) // 2 // width for x in counts])
+    return rows if len(rows) == len(counts) else np.add.reduceat(rows, np.cumsum(folds) - folds)
+
+
+def _cell_pairs(ids: np.ndarray, parts: np.ndarray, home: np.ndarray, counts: np.ndarray, second: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Pairs that may reach the threshold and lie in different components.
+
+    They lie within one chunk, or have one end in each of two if ``second`` marks the rows of the other.
+    """
+    held = np.arange(len(ids)) if second is None else np.flatnonzero(second)
+    seekers = np.flatnonzero(home if second is None else ~second)
+    if not len(held) or not len(seekers):
+        return
+    tree = CountTree(counts[held])
+    for i in seekers:
+        near = held[tree.search(counts[i])]
+        once = ~home[near] | (ids[near] < ids[i]) if second is None else home[near] | home[i]
+        near = near[(parts[near] != parts[i]) & once]
+        if len(near):
+            yield np.stack((np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])), 1)
 
 
 def _search_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Search the cells of a partition, whose rows come sorted by cell."""
+    """Search the chunks of a partition, whose rows come sorted by cell, band and chunks."""
+    group = ["cell", "band", "low", "high"]
 
-    def search(cells: pd.DataFrame) -> pd.DataFrame:
-        ids, parts, home = (cells[c].to_numpy() for c in ("doc_id", "component_id", "home"))
-        counts = np.frombuffer(b"".join(cells["counts"]), "<u4").reshape(-1, GROUPS).astype(np.int64)
-        keys = cells[["cell", "band"]].to_numpy()
+    def pairs(cells: pd.DataFrame) -> Iterator[np.ndarray]:
+        ids, parts, home, chunk, low, high = (cells[c].to_numpy() for c in ("doc_id", "component_id", "home", "chunk", "low", "high"))
+        keys, counts = cells[group].to_numpy(), cells["counts"].tolist()
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(cells)]
-        found = [_cell_pairs(ids[i:j], parts[i:j], home[i:j], counts[i:j]) for i, j in zip(cuts, cuts[1:]) if j - i > 1]
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
-
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat((held, batch), ignore_index=True)
-        last = (held[["cell", "band"]] == held[["cell", "band"]].iloc[-1]).all(axis=1).to_numpy()
-        if not last.all():
-            yield search(held[~last])
-            held = held[last].reset_index(drop=True)
-    if held is not None and len(held):
-        yield search(held)
+        for i, j in zip(cuts, cuts[1:]):
+            if j - i > 1:
+                second = chunk[i:j] == high[i] if low[i] < high[i] else None
+                yield from _cell_pairs(ids[i:j], parts[i:j], home[i:j], count_points(counts[i:j]), second)
+
+    def whole() -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat((held, batch), ignore_index=True)
+            last = (held[group] == held[group].iloc[-1]).all(axis=1).to_numpy()
+            if not last.all():
+                yield held[~last]
+                held = held[last].reset_index(drop=True)
+        if held is not None and len(held):
+            yield held
+
+    found, n = [], 0
+    for cells in whole():
+        for some in pairs(cells):
+            found.append(some)
+            n += len(some)
+            if n >= PAIR_ROWS:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+                found, n = [], 0
+    if found:
+        yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def in_chunks(visits: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Deal the rows of each ``(cell, band)`` to chunks of about ``chunk_rows``, and each chunk to its pairs.
+
+    Adds ``chunk`` and the pair ``low`` and ``high`` of chunks to be searched together. Every two rows of a
+    band meet in the pair of their chunks.
+    """
+    crowded = visits.groupBy("cell", "band").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks")).where("chunks > 1")
+    dealt = visits.join(crowded, ["cell", "band"], "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    return paired.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}).drop("chunks", "other")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached by links, the document itself
@@ -193,13 +250,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # neighbouring ones, so each document also visits the next band.
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / MIN_PERCENT + 1e-9))).cast("long")
     visits = F.explode(F.array(F.struct(band.alias("band"), F.lit(True).alias("home")), F.struct((band + 1).alias("band"), F.lit(False).alias("home"))))
-    searched = (
+    visited = written(
         placed.join(open_cells.select("cell"), "cell", "left_semi")
+        .select("cell", "doc_id", "component_id", visits.alias("visit"))
+        .select("cell", "visit.band", "doc_id", "component_id", "visit.home"),
+        "ngram-visits",
+    )
+    searched = (
+        in_chunks(visited, chunk_rows)
         .join(points.select("doc_id", "counts"), "doc_id")
-        .select("cell", "doc_id", "component_id", "counts", visits.alias("visit"))
-        .select("cell", "visit.band", "doc_id", "component_id", "visit.home", "counts")
-        .repartition("cell", "band")
-        .sortWithinPartitions("cell", "band")
+        .repartition("cell", "band", "low", "high")
+        .sortWithinPartitions("cell", "band", "low", "high")
         .mapInPandas(_search_cells, "a long, b long")
         .distinct()
     )

@@ -6,12 +6,13 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stintwise.llm.line_dedup import remove_repeated_lines
 from stintwise.llm.mixing import mix_sources
-from stintwise.llm.ngram_join import near_duplicate_groups
+from stintwise.llm.ngram_join import CountTree, count_points, group_counts, in_chunks, near_duplicate_groups
 from stintwise.llm.packing import bucket_bounds, pack_by_length, word_lengths
 from stintwise.llm.substring_dedup import remove_repeated_passages
 from stintwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -124,8 +125,6 @@ def test_mix_meets_targets(documents):
 def test_bucket_bounds_are_optimal():
     import itertools
 
-    import numpy as np
-
     lengths, counts = np.array([1, 2, 5, 6, 9, 14]), np.array([4, 1, 7, 2, 3, 1])
     padding = lambda bounds: sum(n * (min(b for b in bounds if b >= x) - x) for x, n in zip(lengths, counts))
     best = min(padding((*inner, 14)) for inner in itertools.combinations(lengths[:-1], 2))
@@ -181,3 +180,25 @@ def test_repeated_rows_keep_their_lines(spark):
     for parts in (1, 4):
         got = [(r.doc_id, r.text) for r in remove_repeated_lines(table.coalesce(1).repartition(parts)).collect()]
         assert sorted(got) == [rows[0]] * 2 + [(2, passage(40, 9))] * 2
+
+
+def test_crowded_cells_are_searched_in_chunks(spark):
+    """All texts share a passage; every second one is a near copy of the one before it."""
+    one_cell = spark.range(1000).selectExpr("id as doc_id", "7L as cell", "3L as band")
+    met, largest = set(), 0
+    for r in in_chunks(one_cell, 100).groupBy("low", "high").agg(F.collect_list("doc_id").alias("ids")).collect():
+        largest = max(largest, len(r.ids))
+        met |= {(a, b) for a in r.ids for b in r.ids}
+    assert len(met) == 1000**2 and largest < 300
+
+    texts = [f"{passage(0, 60)} {passage(1000 * (i // 2 + 1), 150)} end{i}" for i in range(60)]
+    rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), chunk_rows=8).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(60)}
+
+
+def test_long_unrelated_sets_are_no_candidates():
+    rng = np.random.default_rng(1)
+    sets = [rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (5000, 5100, 4000, 4200, 4900)]
+    sets.append(np.concatenate((sets[0][:4700], sets[1][:300])))
+    points = count_points([group_counts(x) for x in sets])
+    assert sorted(CountTree(points).search(points[0])) == [0, 5]
