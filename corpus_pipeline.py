@@ -41,13 +41,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: the words taken, in whole documents."""
-    taken = mix_sources(docs)[1]
-    copies = taken.select(
-        F.col("doc_id").alias("mixed_id"), F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies")
-    ).where("copies > 0")
-    repeated = copies.groupBy("mixed_id").agg(F.max("copies").alias("copies"))
-    joined = docs.join(repeated, docs["doc_id"] == repeated["mixed_id"])
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+    # Ids may be missing or repeated, so each row gets a number, which is written to stay the same.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct(*docs.columns).alias("doc")), "mix-documents")
+    taken = mix_sources(rows.select("row_no", "doc.doc_id", "doc.source", "doc.text"), carry=("row_no",))[1]
+    copies = taken.where("size > 0").select("row_no", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    repeated = rows.join(copies.where("copies > 0"), "row_no").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("doc.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

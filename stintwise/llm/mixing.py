@@ -97,25 +97,27 @@ def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def mix_sources(
+    documents: DataFrame, block_words: int = BLOCK_WORDS, carry: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The mix, and what it takes of each document.
 
     The mix has ``(slot, epoch, source, doc_id, first_word, n_words)`` for every piece of a document,
     to be read in the order of slots. The second table has ``(doc_id, size, source_size, target,
     taken)`` for every row of ``documents``, where ``size`` counts words and ``taken`` the words of all
-    pieces. The shuffle depends on ids alone, so reruns agree. A null text has no words, documents
-    without a source form a source, and repeated rows are documents of their own. Other columns are
-    not read.
+    pieces. The shuffle depends on ids, and for documents without one on texts, so reruns agree. A null
+    text has no words, documents without a source form a source, and repeated rows are documents of
+    their own. The second table also returns the columns named in ``carry``; others are not read.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = written(documents.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    sized = written(documents.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash"), *carry), "mix-sizes")
     targets = written(source_targets(sized), "mix-targets")
     numbered = sized.withColumnRenamed("source", "own").join(targets, F.col("own").eqNullSafe(F.col("source"))).drop("own")
-    shuffled = numbered.withColumn("drawn", F.xxhash64(F.lit(17), "doc_id"))
+    shuffled = numbered.withColumn("drawn", F.xxhash64(F.lit(17), F.coalesce("doc_id", "text_hash")))
     stream = with_running_total(
-        shuffled, "source_no", F.shiftrightunsigned("drawn", 52), ["drawn", "doc_id", "size"], "size", "offset"
+        shuffled, "source_no", F.shiftrightunsigned("drawn", 52), ["drawn", "doc_id", "size", "text_hash"], "size", "offset"
     )
-    stream = written(stream.drop("drawn"), "mix-stream")
+    stream = written(stream.drop("drawn", "text_hash"), "mix-stream")
 
     first, last = F.floor(F.col("offset") / block_words), F.floor((F.col("offset") + F.col("size") - 1) / block_words)
     parts = stream.where("size > 0").select("source_no", "source", "doc_id", "offset", "size", F.explode(F.sequence(first, last)).alias("block"))
@@ -129,7 +131,7 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[D
     )
     taken = pieces.groupBy("source_no", "offset").agg(F.sum("n_words").alias("taken"))
     summary = stream.join(taken, ["source_no", "offset"], "left").select(
-        "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).alias("taken")
+        "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).alias("taken"), *carry
     )
     return pieces.drop("source_no", "offset"), summary
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_to_weights
 from stintwise.llm.line_dedup import remove_repeated_lines
 from stintwise.llm.mixing import mix_sources
 from stintwise.llm.ngram_join import CountTree, count_points, group_counts, in_chunks, near_duplicate_groups
@@ -202,3 +203,15 @@ def test_long_unrelated_sets_are_no_candidates():
     sets.append(np.concatenate((sets[0][:4700], sets[1][:300])))
     points = count_points([group_counts(x) for x in sets])
     assert sorted(CountTree(points).search(points[0])) == [0, 5]
+
+
+def test_mix_takes_documents_without_ids(spark):
+    """A source without ids is mixed like any other, and rows that repeat an id each get their own copies."""
+    rows = [(None, passage(100 * i, 40), "a") for i in range(30)] + [(i % 3, passage(100 * i, 40), "b") for i in range(30, 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_to_weights(spark, table, "")
+    assert mixed.columns == table.columns
+    found = Counter(map(tuple, mixed.collect()))
+    assert set(found) <= set(rows) and max(found.values()) <= 2
+    of_source = Counter(r[2] for r in found.elements())
+    assert abs(of_source["a"] - 60) <= 2 and abs(of_source["b"] - 30) <= 8
