@@ -34,9 +34,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near duplicates.
+
+    An id may come with several texts; each of them stays or goes by its own group.
+    """
+    text_hash = F.xxhash64(docs["text"])
+    groups = near_duplicate_groups(docs.select("doc_id", "text", text_hash.alias("text_hash")), carry=("text_hash",))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
+    return docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & (text_hash == copies["text_hash"]), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stintwise.llm.components import connected_components
 from stintwise.llm.sets import reaches, verified
@@ -44,7 +45,7 @@ CHUNK_ROWS = 1024
 # Pairs that a task holds before it returns them.
 PAIR_ROWS = 100_000
 
-_PROFILE = "doc_id long, n_shingles long, key_a long, key_b long, signature array<long>, counts binary"
+_PROFILE = "n_shingles long, key_a long, key_b long, signature array<long>, counts binary"
 
 
 def _long(x: np.ndarray) -> np.ndarray:
@@ -58,39 +59,43 @@ def group_counts(found: np.ndarray) -> bytes:
     return np.bincount(found & np.uint64(groups - 1), minlength=groups).astype("<u2").tobytes()
 
 
+def _set_key(found: np.ndarray) -> np.uint64:
+    return mixed(found + np.uint64(1)).sum(dtype=np.uint64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sums, xors, low, counts = [], [], [], [], []
         for _, _, words in words_by_text(batch.column("text").to_pylist(), lower=True):
             found = shingle_set(words, SHINGLE_WORDS)
             sizes.append(len(found))
-            sums.append(mixed(found + np.uint64(1)).sum(dtype=np.uint64))
+            sums.append(_set_key(found))
             xors.append(np.bitwise_xor.reduce(mixed(found), initial=np.uint64(0)))
             low.append(found[:SIGNATURE])
             counts.append(group_counts(found))
         if sizes:
             ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
             signature = pa.ListArray.from_arrays(ends, pa.array(_long(np.concatenate(low))))
+            carried = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    *map(batch.column, carried),
                     pa.array(sizes, pa.int64()),
                     pa.array(_long(sums)),
                     pa.array(_long(xors)),
                     signature,
                     pa.array(counts, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "key_a", "key_b", "signature", "counts"],
+                [*carried, "n_shingles", "key_a", "key_b", "signature", "counts"],
             )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [
-            shingle_set(words, SHINGLE_WORDS).astype("<u8").tobytes()
-            for _, _, words in words_by_text(batch.column("text").to_pylist(), lower=True)
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+        found = [shingle_set(words, SHINGLE_WORDS) for _, _, words in words_by_text(batch.column("text").to_pylist(), lower=True)]
+        keys = _long(np.array([_set_key(x) for x in found], np.uint64))
+        data = pa.array([x.astype("<u8").tobytes() for x in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(keys), data], ["set_id", "shingles"])
 
 
 class CountTree:
@@ -154,7 +159,7 @@ def _search_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     group = ["cell", "band", "low", "high"]
 
     def pairs(cells: pd.DataFrame) -> Iterator[np.ndarray]:
-        ids, parts, home, chunk, low, high = (cells[c].to_numpy() for c in ("doc_id", "component_id", "home", "chunk", "low", "high"))
+        ids, parts, home, chunk, low, high = (cells[c].to_numpy() for c in ("set_id", "component_id", "home", "chunk", "low", "high"))
         keys, counts = cells[group].to_numpy(), cells["counts"].tolist()
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(cells)]
         for i, j in zip(cuts, cuts[1:]):
@@ -193,55 +198,60 @@ def in_chunks(visits: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """
     crowded = visits.groupBy("cell", "band").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks")).where("chunks > 1")
     dealt = visits.join(crowded, ["cell", "band"], "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
-    dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks"))
+    dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("set_id"), "chunks"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     return paired.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}).drop("chunks", "other")
 
 
-def near_duplicate_groups(documents: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, chunk_rows: int = CHUNK_ROWS, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached by links, the document itself
     included. A text without words, or null, has an empty set and links with nothing. Rows that
     repeat a ``doc_id`` are each returned with the group of their own text. A document without an
-    id has no component. Other columns are not read.
+    id has no component. Columns named in ``carry`` are returned as they are, others are not read.
     """
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    profiles = written(texts.mapInArrow(_profiles, _PROFILE), "ngram-profiles")
+    carried = documents.select("doc_id", F.col("text").cast("binary").alias("text"), *carry)
+    schema = StructType([*documents.select("doc_id", *carry).schema, *StructType.fromDDL(_PROFILE)])
+    profiles = written(carried.mapInArrow(_profiles, schema), "ngram-profiles")
 
     same = ["n_shingles", "key_a", "key_b"]
     points = written(
         profiles.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*same)
         .agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("signature", "counts"), "doc_id").alias("point"))
-        .select(F.col("first_id").alias("doc_id"), *same, "point.*"),
+        .select(F.col("key_a").alias("set_id"), "first_id", *same, "point.*"),
         "ngram-points",
     )
-    postings = points.select("doc_id", "n_shingles", F.explode("signature").alias("cell"))
+    postings = points.select("set_id", "first_id", "n_shingles", F.explode("signature").alias("cell"))
     cells = (
         postings.groupBy("cell")
-        .agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count("*").alias("size"))
+        .agg(F.min(F.struct("first_id", "set_id", "n_shingles")).alias("hub"), F.count("*").alias("size"))
         .where("size > 1")
-        .select("cell", F.col("hub.doc_id").alias("hub"), F.col("hub.n_shingles").alias("hub_size"))
+        .select("cell", F.col("hub.set_id").alias("hub"), F.col("hub.n_shingles").alias("hub_size"))
     )
     members = written(postings.join(cells, "cell"), "ngram-cells")
 
-    candidates = members.select("doc_id").distinct()
-    sets = written(texts.join(candidates, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary"), "ngram-sets")
+    # A document id may come with several texts, so sets are known by a key of their own.
+    candidates = points.join(members.select("set_id").distinct(), "set_id").select(F.col("first_id").alias("doc_id")).distinct()
+    sets = written(texts.join(candidates, "doc_id").mapInArrow(_sets, "set_id long, shingles binary"), "ngram-sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        with_both = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        with_a = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        with_both = with_a.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b")
         return verified(with_both, MIN_PERCENT)
 
     to_hubs = members.where(
-        f"doc_id <> hub and 100 * least(n_shingles, hub_size) >= {MIN_PERCENT} * greatest(n_shingles, hub_size)"
+        f"set_id <> hub and 100 * least(n_shingles, hub_size) >= {MIN_PERCENT} * greatest(n_shingles, hub_size)"
     )
-    links = written(linked(to_hubs.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()), "ngram-links")
+    links = written(linked(to_hubs.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()), "ngram-links")
     groups = connected_components(links)
 
-    placed = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "cell", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    placed = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        "cell", "set_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id")
     )
     open_cells = (
         placed.groupBy("cell").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi")).where("lo < hi")
@@ -252,13 +262,13 @@ def near_duplicate_groups(documents: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
     visits = F.explode(F.array(F.struct(band.alias("band"), F.lit(True).alias("home")), F.struct((band + 1).alias("band"), F.lit(False).alias("home"))))
     visited = written(
         placed.join(open_cells.select("cell"), "cell", "left_semi")
-        .select("cell", "doc_id", "component_id", visits.alias("visit"))
-        .select("cell", "visit.band", "doc_id", "component_id", "visit.home"),
+        .select("cell", "set_id", "component_id", visits.alias("visit"))
+        .select("cell", "visit.band", "set_id", "component_id", "visit.home"),
         "ngram-visits",
     )
     searched = (
         in_chunks(visited, chunk_rows)
-        .join(points.select("doc_id", "counts"), "doc_id")
+        .join(points.select("set_id", "counts"), "set_id")
         .repartition("cell", "band", "low", "high")
         .sortWithinPartitions("cell", "band", "low", "high")
         .mapInPandas(_search_cells, "a long, b long")
@@ -266,14 +276,16 @@ def near_duplicate_groups(documents: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
     )
     groups = connected_components(groups.toDF("a", "b").union(linked(searched)))
 
-    of_set = (
-        points.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .select(*same, F.coalesce("component_id", "doc_id").alias("set_component"))
+    linked_sets = points.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        *same, "first_id", F.coalesce("component_id", "set_id").alias("component")
     )
+    smallest = linked_sets.groupBy("component").agg(F.min("first_id").alias("set_component"))
+    of_set = linked_sets.join(smallest, "component").select(*same, "set_component")
     return profiles.join(of_set, same, "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("set_component", "doc_id")).alias("component_id"),
+        *carry,
     )
 
 

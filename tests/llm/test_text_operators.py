@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import mix_to_weights
+from corpus_pipeline import keep_one_of_each_group, mix_to_weights
 from stintwise.llm.line_dedup import remove_repeated_lines
 from stintwise.llm.mixing import mix_sources
 from stintwise.llm.ngram_join import CountTree, count_points, group_counts, in_chunks, near_duplicate_groups
@@ -185,9 +185,9 @@ def test_repeated_rows_keep_their_lines(spark):
 
 def test_crowded_cells_are_searched_in_chunks(spark):
     """All texts share a passage; every second one is a near copy of the one before it."""
-    one_cell = spark.range(1000).selectExpr("id as doc_id", "7L as cell", "3L as band")
+    one_cell = spark.range(1000).selectExpr("id as set_id", "7L as cell", "3L as band")
     met, largest = set(), 0
-    for r in in_chunks(one_cell, 100).groupBy("low", "high").agg(F.collect_list("doc_id").alias("ids")).collect():
+    for r in in_chunks(one_cell, 100).groupBy("low", "high").agg(F.collect_list("set_id").alias("ids")).collect():
         largest = max(largest, len(r.ids))
         met |= {(a, b) for a in r.ids for b in r.ids}
     assert len(met) == 1000**2 and largest < 300
@@ -215,3 +215,11 @@ def test_mix_takes_documents_without_ids(spark):
     assert set(found) <= set(rows) and max(found.values()) <= 2
     of_source = Counter(r[2] for r in found.elements())
     assert abs(of_source["a"] - 60) <= 2 and abs(of_source["b"] - 30) <= 8
+
+
+def test_each_text_of_an_id_stays_or_goes_by_its_own_group(spark):
+    """Document 5 has a copy and a near copy of earlier texts, and two texts that nothing else holds."""
+    kept = [(1, passage(0, 60)), (2, passage(100, 60)), (5, passage(200, 60)), (5, passage(300, 60)), (None, passage(0, 60))]
+    gone = [(5, passage(0, 60)), (5, passage(100, 58) + " changed end"), (6, passage(300, 60))]
+    table = spark.createDataFrame(kept + gone, "doc_id long, text string")
+    assert set(map(tuple, keep_one_of_each_group(spark, table, "").collect())) == set(kept)
