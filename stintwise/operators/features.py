@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.numeric import nan_to_null, round_even
 from stintwise.functions.rules import flag, strategy_label, with_canonical_compound
 from stintwise.operators.quality import STINT_KEY, with_duration_seconds, with_group_values
+from stintwise.operators.quantiles import with_group_median
 
 STOP_ENTITY = ("raceId", "driverId")
 STINT_ENTITY = ("season", "race_name", "driver")
@@ -39,11 +40,10 @@ def entity_stop_stats(pit_stops: DataFrame, entity: Sequence[str] = STOP_ENTITY)
 def stop_relative_pit_loss(pit_stops: DataFrame, race: Sequence[str] = ("raceId",)) -> DataFrame:
     """Each stop's duration minus the exact median stop duration of its race.
 
-    The race medians are a grouped aggregate joined back, so a race with very many
-    deliveries is still spread over several tasks.
+    The race medians are joined back, so a race with very many deliveries is still spread over several tasks.
     """
     df = with_duration_seconds(pit_stops)
-    df = with_group_values(df, race, {"__race_median": F.median("duration_seconds")})
+    df = with_group_median(df, "duration_seconds", race, "__race_median")
     return df.withColumn("StopRelativePitLossSeconds", F.col("duration_seconds") - F.col("__race_median")).drop("__race_median")
 
 

@@ -9,18 +9,20 @@ expressions; models are ``pyspark.ml`` estimators.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.functions.numeric import nan_to_null
 from stintwise.functions.rules import hash_fraction
+from stintwise.operators.quantiles import column_medians
 
 SPLIT_BUCKETS = 1 << 16
 
@@ -83,7 +85,7 @@ class ScalerModel:
 
 
 def fit_scaler(train: DataFrame, cols: Sequence[str]) -> ScalerModel:
-    """Fit median imputation and standard scaling on training rows with one aggregate.
+    """Fit median imputation and standard scaling on training rows.
 
     The mean and population deviation of the filled column are derived from the non-null
     moments and the number of filled rows, so no second pass is needed. Columns with no
@@ -92,15 +94,16 @@ def fit_scaler(train: DataFrame, cols: Sequence[str]) -> ScalerModel:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         v = nan_to_null(F.col(c).cast("double"))
-        aggs += [F.median(v).alias(f"m{i}"), F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.var_pop(v).alias(f"q{i}")]
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.var_pop(v).alias(f"q{i}")]
     row = train.agg(*aggs).first()
+    medians = column_medians(train, cols) if cols else {}
     stats = {}
     total = row["__rows"]
     for i, c in enumerate(cols):
         n1 = row[f"n{i}"]
         if not n1:
             continue
-        med, mean1, var1 = row[f"m{i}"], row[f"a{i}"], row[f"q{i}"] or 0.0
+        med, mean1, var1 = medians[c], row[f"a{i}"], row[f"q{i}"] or 0.0
         n0 = total - n1
         mean = (n1 * mean1 + n0 * med) / total
         m2 = n1 * var1 + n1 * (mean1 - mean) ** 2 + n0 * (med - mean) ** 2
@@ -147,6 +150,15 @@ class FeaturePrep:
     def numeric(self) -> list[str]:
         return list(self.scaler.stats)
 
+    def to_json(self) -> str:
+        return json.dumps({"stats": self.scaler.stats, "modes": self.onehot.modes, "categories": self.onehot.categories})
+
+    @staticmethod
+    def from_json(text: str) -> FeaturePrep:
+        saved = json.loads(text)
+        stats = {c: tuple(values) for c, values in saved["stats"].items()}
+        return FeaturePrep(ScalerModel(stats), OneHotModel(saved["modes"], saved["categories"]))
+
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
         scaled = self.onehot.transform(self.scaler.transform(df))
         parts = [F.array(*[F.col(f"{c}_z") for c in self.numeric])] if self.numeric else []
@@ -173,10 +185,15 @@ def with_vector(df: DataFrame, col: str = "features", out: str = "__vec") -> Dat
     return df.withColumn(out, array_to_vector(F.col(col)))
 
 
+# A fit reads its rows again and again, so even a small table is dealt to so many partitions.
+LEAST_PARTITIONS = 8
+
+
 def training_input(train: DataFrame) -> DataFrame:
-    """Training rows spread over every core and kept in memory for the iterative fit."""
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    return train.repartition(parallelism).persist()
+    """Training rows kept in memory for the iterative fit; a large table keeps its own partitions."""
+    if train.rdd.getNumPartitions() < LEAST_PARTITIONS:
+        train = train.repartition(LEAST_PARTITIONS)
+    return train.persist()
 
 
 def forest_tuning(spark) -> dict:
@@ -205,28 +222,63 @@ def _megabytes(text: str) -> int:
     return int(int(t) / (1 << 20))
 
 
-def fit_predict_regression(
-    rows: DataFrame, label: str, model: str, seed: int = 42, num_trees: int = 400, max_depth: int = 30,
-) -> DataFrame:
-    """Fit on rows with split 'train' and add ``prediction`` to every row.
+def fit_regression(
+    train: DataFrame, label: str, model: str, seed: int = 42, num_trees: int = 400, max_depth: int = 30,
+):
+    """A regression of ``label`` on the ``features`` of training rows; it predicts from ``__vec``.
 
     ``model`` is 'linear' (least squares with intercept, no penalty) or 'forest' (bootstrap
     trees over all features at every split).
     """
-    data = with_vector(rows).withColumn("__y", F.col(label).cast("double"))
-    train = data.where(F.col("split") == "train")
     if model == "linear":
         est = LinearRegression(featuresCol="__vec", labelCol="__y", predictionCol="prediction", regParam=0.0, fitIntercept=True, standardization=False, solver="normal")
     else:
         est = RandomForestRegressor(
             featuresCol="__vec", labelCol="__y", predictionCol="prediction", numTrees=num_trees, maxDepth=max_depth,
             featureSubsetStrategy="all", bootstrap=True, seed=seed, minInstancesPerNode=1,
-            **forest_tuning(rows.sparkSession),
+            **forest_tuning(train.sparkSession),
         )
-    train = training_input(train)
-    fitted = est.fit(train)
-    train.unpersist()
-    return fitted.transform(data).drop("__vec", "__y")
+    data = training_input(with_vector(train).select("__vec", F.col(label).cast("double").alias("__y")))
+    fitted = est.fit(data)
+    data.unpersist()
+    return fitted
+
+
+def fit_predict_regression(
+    rows: DataFrame, label: str, model: str, seed: int = 42, num_trees: int = 400, max_depth: int = 30,
+) -> DataFrame:
+    """Fit on rows with split 'train', as :func:`fit_regression` does, and add ``prediction`` to every row."""
+    fitted = fit_regression(rows.where(F.col("split") == "train"), label, model, seed, num_trees, max_depth)
+    return fitted.transform(with_vector(rows)).drop("__vec")
+
+
+@dataclass
+class SavedRegression:
+    """A fitted regression with its preprocessing, and what else its users need to know (``notes``)."""
+
+    prep: FeaturePrep
+    model: object
+    notes: dict
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``prediction``; columns that the preprocessing adds are dropped again."""
+        return self.model.transform(with_vector(self.prep.transform(rows))).select(*rows.columns, "prediction")
+
+    def save(self, path: str) -> None:
+        """Write everything to ``path``, the preprocessing last, so a model that has it is complete."""
+        spark = SparkSession.active()
+        self.model.write().save(f"{path}/model")
+        rows = [(self.prep.to_json(), json.dumps(self.notes), type(self.model).__name__)]
+        spark.createDataFrame(rows, "prep string, notes string, kind string").coalesce(1).write.parquet(f"{path}/{PREP_FOLDER}")
+
+    @staticmethod
+    def load(path: str) -> SavedRegression:
+        saved = SparkSession.active().read.parquet(f"{path}/{PREP_FOLDER}").first()
+        kinds = {kind.__name__: kind for kind in (LinearRegressionModel, RandomForestRegressionModel)}
+        return SavedRegression(FeaturePrep.from_json(saved["prep"]), kinds[saved["kind"]].load(f"{path}/model"), json.loads(saved["notes"]))
+
+
+PREP_FOLDER = "preprocessing"
 
 
 def fit_predict_classifier(

@@ -1,14 +1,14 @@
-"""Descriptive and model-comparison jobs over telemetry, pit stops and the prepared strategy table."""
+"""Descriptive jobs over telemetry, pit stops and the prepared strategy table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.functions.numeric import nan_to_null, round_even
+from stintwise.functions.numeric import nan_to_null
 from stintwise.functions.rules import parse_duration
 from stintwise.functions.text import collapse_ws, title_case
-from stintwise.operators import describe, features, impute, metrics, ml, quality, schema
+from stintwise.operators import describe, features, impute, quality, schema
 from stintwise.plans.prepare_jobs import prepared_strategy_rows
 from stintwise.plans.source_jobs import pivot_stint_lengths
 from stintwise.sources.tables import read_table
@@ -139,65 +139,3 @@ def describe_strategy_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-MODEL_NUMERIC = (
-    "GridPosition", "NumStops", "FirstPitLap", "AvgStintLength", "Stint1Length", "Stint2Length", "Stint3Length",
-    "AirTemp", "TrackTemp", "HumidityPct", "WindSpeedKMH", "AvgPitStopTime", "StopRelativePitLossSeconds",
-    "DriverAvgRelativePitLossSeconds",
-)
-MODEL_CATEGORICAL = ("TrackType", "StrategyType", "OpeningCompound", "LastCompound")
-METRICS_SCHEMA = (
-    "task string, model string, test_rows bigint, rmse double, mae double, r2 double, accuracy double, "
-    "precision double, recall double, f1 double, auc double"
-)
-
-
-def compare_outcome_models(spark: SparkSession, folder: str, seed: int = 42, num_trees: int = 400) -> DataFrame:
-    """Two points regressors and two podium classifiers on the prepared rows, with held-out metrics.
-
-    Every preprocessing step and model is fitted on training rows only. A task without its
-    target or any feature is skipped.
-    """
-    prepared = prepared_strategy_rows(spark, folder)
-    numeric = [c for c in MODEL_NUMERIC if c in prepared.columns]
-    categorical = [c for c in MODEL_CATEGORICAL if c in prepared.columns]
-    results = []
-    if not numeric and not categorical:
-        return spark.createDataFrame([], METRICS_SCHEMA)
-    key = [F.col(c) for c in prepared.columns]
-    if "RacePoints" in prepared.columns:
-        rows = prepared.where(F.col("RacePoints").isNotNull())
-        split = checkpointed(ml.seeded_split(rows, key, seed))
-        prep = ml.fit_feature_prep(split.where(F.col("split") == "train"), numeric, categorical)
-        data = checkpointed(prep.transform(split))
-        for model in ("linear", "forest"):
-            scored = ml.fit_predict_regression(data, "RacePoints", model, seed, num_trees)
-            m = metrics.regression_metrics(scored.where(F.col("split") == "test"), "RacePoints", "prediction")
-            results.append(m.select(
-                F.lit("regression").alias("task"), F.lit(model).alias("model"), F.col("rows").alias("test_rows"),
-                "rmse", "mae", "r2", *[F.lit(None).cast("double").alias(c) for c in ("accuracy", "precision", "recall", "f1", "auc")],
-            ))
-    if "IsPodium" in prepared.columns:
-        rows = prepared.where(F.col("IsPodium").isNotNull())
-        split = checkpointed(ml.stratified_split(rows, key, "IsPodium", seed))
-        train = split.where(F.col("split") == "train")
-        prep = ml.fit_feature_prep(train, numeric, categorical)
-        data = checkpointed(prep.transform(split))
-        weights = ml.balanced_weights(train, "IsPodium")
-        for model in ("logistic", "forest"):
-            scored = ml.fit_predict_classifier(data, "IsPodium", model, weights, seed, num_trees)
-            test = checkpointed(scored.where(F.col("split") == "test").withColumn("__pred", metrics.threshold("probability")))
-            conf = metrics.confusion_metrics(test, "IsPodium", "__pred")
-            auc = metrics.roc_auc(test, "IsPodium", "probability").first()["auc"]
-            results.append(conf.withColumn("auc", round_even(F.lit(auc).cast("double"), 3)).select(
-                F.lit("classification").alias("task"), F.lit(model).alias("model"), F.col("rows").alias("test_rows"),
-                *[F.lit(None).cast("double").alias(c) for c in ("rmse", "mae", "r2")],
-                "accuracy", "precision", "recall", "f1", "auc",
-            ))
-    if not results:
-        return spark.createDataFrame([], METRICS_SCHEMA)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out

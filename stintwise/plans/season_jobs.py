@@ -9,6 +9,7 @@ from stintwise.functions.numeric import nan_to_null, round_even, text_to_double
 from stintwise.functions.rules import flag, with_canonical_compound
 from stintwise.functions.text import collapse_ws, compose_name, fold_accents, race_key
 from stintwise.operators import features, quality
+from stintwise.operators.quantiles import exact_quantiles
 from stintwise.operators.joins import null_safe_join
 from stintwise.plans.event_jobs import circuit_track_types, match_telemetry_to_results
 from stintwise.session import checkpointed, fresh_path
@@ -66,14 +67,10 @@ def pit_loss_by_team_season(spark: SparkSession, folder: str) -> DataFrame:
     crews = read_table(spark, folder, "results").select("raceId", "driverId", "constructorId").distinct()
     years = read_table(spark, folder, "races").select("raceId", "year")
     teams = read_table(spark, folder, "constructors").select("constructorId", F.col("name").alias("team"))
-    quartiles = F.percentile("StopRelativePitLossSeconds", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    seasons = (
-        losses.join(crews, ["raceId", "driverId"])
-        .join(years, "raceId")
-        .groupBy("year", "constructorId")
-        .agg(F.count(F.lit(1)).alias("stops"), quartiles.alias("q"))
-        .join(teams, "constructorId", "left")
-    )
+    of_crews = losses.join(crews, ["raceId", "driverId"]).join(years, "raceId")
+    quartiles = exact_quantiles(of_crews, ["StopRelativePitLossSeconds"], (0.25, 0.5, 0.75), ["year", "constructorId"])
+    seasons = quartiles.select("year", "constructorId", F.col("values").alias("stops"), F.col("quantiles").alias("q"))
+    seasons = seasons.join(teams, "constructorId", "left")
     return seasons.select(
         "year", "constructorId", "team", "stops",
         F.round(F.col("q")[1], 6).alias("median_loss"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -59,6 +60,27 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/stintwise/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder as Parquet, so later steps read only the columns they need."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of the names, sizes and times of all files under ``paths``, which changes whenever their data do."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob pattern, sorted."""
     jvm = spark.sparkContext._jvm
