@@ -10,7 +10,9 @@ Inside a cell, each set is a point: its shingles are hashed into groups, more fo
 the point holds the number in each group. The sum of the smaller coordinates of two points is at
 least the overlap of their sets, so an R-tree over the points finds every pair that can reach the
 threshold, and the surviving pairs are verified on the full sets. A passage that many documents
-share fills a cell with them; such a cell is cut into chunks, and each task searches two of them.
+share fills a cell with them; such a cell is cut into chunks, and each task searches two of them. Two
+sets that share many cells are returned from the first of them: a visitor carries the cells just before
+this one, and a pair that shares one of those was found there.
 
 Large groups of near copies never become all their pairs: each document is first verified
 against the smallest document of each of its cells, and the trees then search only for pairs
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.llm.components import connected_components
-from stintwise.llm.sets import reaches, verified
+from stintwise.llm.sets import packed_set, reaches, verified
 from stintwise.llm.tables import read_table, written
 from stintwise.llm.words import mixed, shingle_set, words_by_text
 
@@ -42,6 +44,10 @@ LEAST_GROUPS, MOST_GROUPS = 64, 4096
 GROUP_SHINGLES = 8
 LEAF = 32
 CHUNK_ROWS = 1024
+CELLS_CARRIED = 5
+# Bytes of each shingle's hash that pairs are verified with: unlike shingles of a pair of sets with 1,000 each are
+# taken for equal with a chance of 1 to 280 million.
+HASH_BYTES = 6
 # Pairs that a task holds before it returns them.
 PAIR_ROWS = 100_000
 
@@ -94,7 +100,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [shingle_set(words, SHINGLE_WORDS) for _, _, words in words_by_text(batch.column("text").to_pylist(), lower=True)]
         keys = _long(np.array([_set_key(x) for x in found], np.uint64))
-        data = pa.array([x.astype("<u8").tobytes() for x in found], pa.binary())
+        data = pa.array([packed_set(x, HASH_BYTES) for x in found], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(keys), data], ["set_id", "shingles"])
 
 
@@ -136,8 +142,18 @@ def count_points(counts: list[bytes]) -> np.ndarray:
     return rows if len(rows) == len(counts) else np.add.reduceat(rows, np.cumsum(folds) - folds)
 
 
-def _cell_pairs(ids: np.ndarray, parts: np.ndarray, home: np.ndarray, counts: np.ndarray, second: np.ndarray | None) -> Iterator[np.ndarray]:
-    """Pairs that may reach the threshold and lie in different components.
+def _cells_before(lists: list[np.ndarray]) -> np.ndarray:
+    """One row for each set, filled up with 0."""
+    rows = np.zeros((len(lists), CELLS_CARRIED), np.int64)
+    for row, cells in zip(rows, lists):
+        row[: len(cells)] = cells
+    return rows
+
+
+def _cell_pairs(
+    ids: np.ndarray, parts: np.ndarray, home: np.ndarray, counts: np.ndarray, before: np.ndarray, second: np.ndarray | None
+) -> Iterator[np.ndarray]:
+    """Pairs that may reach the threshold, lie in different components, and share none of the cells just ``before``.
 
     They lie within one chunk, or have one end in each of two if ``second`` marks the rows of the other.
     """
@@ -150,6 +166,8 @@ def _cell_pairs(ids: np.ndarray, parts: np.ndarray, home: np.ndarray, counts: np
         near = held[tree.search(counts[i])]
         once = ~home[near] | (ids[near] < ids[i]) if second is None else home[near] | home[i]
         near = near[(parts[near] != parts[i]) & once]
+        if len(near):
+            near = near[~np.isin(before[near], before[i][before[i] != 0]).any(1)]
         if len(near):
             yield np.stack((np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])), 1)
 
@@ -160,23 +178,26 @@ def _search_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def pairs(cells: pd.DataFrame) -> Iterator[np.ndarray]:
         ids, parts, home, chunk, low, high = (cells[c].to_numpy() for c in ("set_id", "component_id", "home", "chunk", "low", "high"))
-        keys, counts = cells[group].to_numpy(), cells["counts"].tolist()
+        keys, counts, before = cells[group].to_numpy(), cells["counts"].tolist(), _cells_before(cells["before"].tolist())
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(cells)]
         for i, j in zip(cuts, cuts[1:]):
             if j - i > 1:
                 second = chunk[i:j] == high[i] if low[i] < high[i] else None
-                yield from _cell_pairs(ids[i:j], parts[i:j], home[i:j], count_points(counts[i:j]), second)
+                yield from _cell_pairs(ids[i:j], parts[i:j], home[i:j], count_points(counts[i:j]), before[i:j], second)
 
     def whole() -> Iterator[pd.DataFrame]:
-        held = None
+        held, key = [], None
         for batch in batches:
-            held = batch if held is None else pd.concat((held, batch), ignore_index=True)
-            last = (held[group] == held[group].iloc[-1]).all(axis=1).to_numpy()
-            if not last.all():
-                yield held[~last]
-                held = held[last].reset_index(drop=True)
-        if held is not None and len(held):
-            yield held
+            if not len(batch):
+                continue
+            last = (batch[group] == batch[group].iloc[-1]).all(axis=1).to_numpy()
+            if not last.all() or tuple(batch[group].iloc[-1]) != key:
+                # Rows of the group held so far may go on in this batch, up to where its last group begins.
+                yield pd.concat([*held, batch[~last]], ignore_index=True)
+                held, key = [], tuple(batch[group].iloc[-1])
+            held.append(batch[last])
+        if held:
+            yield pd.concat(held, ignore_index=True)
 
     found, n = [], 0
     for cells in whole():
@@ -242,7 +263,7 @@ def near_duplicate_groups(
     def linked(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
         with_both = with_a.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        return verified(with_both, MIN_PERCENT)
+        return verified(with_both, MIN_PERCENT, HASH_BYTES)
 
     to_hubs = members.where(
         f"set_id <> hub and 100 * least(n_shingles, hub_size) >= {MIN_PERCENT} * greatest(n_shingles, hub_size)"
@@ -266,9 +287,12 @@ def near_duplicate_groups(
         .select("cell", "visit.band", "set_id", "component_id", "visit.home"),
         "ngram-visits",
     )
+    place = F.array_position("signature", F.col("cell")).cast("int")
     searched = (
         in_chunks(visited, chunk_rows)
-        .join(points.select("set_id", "counts"), "set_id")
+        .join(points.select("set_id", "counts", "signature"), "set_id")
+        .withColumn("before", F.slice("signature", F.greatest(place - CELLS_CARRIED, F.lit(1)), F.least(place - 1, F.lit(CELLS_CARRIED))))
+        .drop("signature")
         .repartition("cell", "band", "low", "high")
         .sortWithinPartitions("cell", "band", "low", "high")
         .mapInPandas(_search_cells, "a long, b long")

@@ -14,8 +14,24 @@ def reaches(overlap, size_a, size_b, min_percent: int):
     return 100 * overlap >= min_percent * (size_a + size_b - overlap)
 
 
-def verified(pairs: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose sets ``set_a`` and ``set_b`` reach the threshold, without the sets."""
+def packed_set(found: np.ndarray, width: int) -> bytes:
+    """The upper ``width`` bytes of each of the sorted hashes."""
+    return found.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpacked(data: bytes, width: int) -> np.ndarray:
+    if width == 8:
+        return np.frombuffer(data, "<u8")
+    whole = np.zeros((len(data) // width, 8), np.uint8)
+    whole[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return whole.view(">u8")[:, 0].astype(np.uint64)
+
+
+def verified(pairs: DataFrame, min_percent: int, width: int = 8) -> DataFrame:
+    """The pairs whose sets ``set_a`` and ``set_b`` reach the threshold, without the sets.
+
+    Sets hold 8 bytes for each hash, or come from :func:`packed_set` with fewer.
+    """
     schema = pairs.drop("set_a", "set_b").schema
     columns = schema.names
 
@@ -23,7 +39,7 @@ def verified(pairs: DataFrame, min_percent: int) -> DataFrame:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch["set_a"], batch["set_b"])):
-                x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
+                x, y = _unpacked(x, width), _unpacked(y, width)
                 both = np.sort(np.concatenate((x, y)), kind="stable")
                 keep[i] = reaches(int((both[1:] == both[:-1]).sum()), len(x), len(y), min_percent)
             yield batch.loc[keep, columns]

@@ -23,13 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.tables import read_table
+from stintwise.llm.tables import read_table, with_base
 from stintwise.llm.words import hash_windows, mixed, words_by_text
 
 PHRASE_WORDS = 13
 ANCHOR_WORDS = 5
 
-_HELD = "key long, doc_id long, at int, repeated boolean"
+# Places that a task holds before it settles the repeats among them.
+HELD_PLACES = 1 << 21
+
+_HELD = "key long, doc_id long, at long, repeated boolean"
 
 
 def phrase_anchors(words: np.ndarray) -> np.ndarray:
@@ -47,7 +50,7 @@ def phrase_anchors(words: np.ndarray) -> np.ndarray:
 
 
 def _settled(held: list[tuple], earlier_only: bool) -> Iterator[pa.RecordBatch]:
-    """Mark what repeats among one task's documents; leave one document for each hash to ask elsewhere.
+    """Mark what repeats among documents held by one task; leave one document for each hash to ask elsewhere.
 
     With ``earlier_only`` a row repeats if a smaller document holds its hash, else if any other does.
     A row that is settled gets a key of its own, so it meets no one.
@@ -70,33 +73,53 @@ def _settled(held: list[tuple], earlier_only: bool) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _rows(hashes: np.ndarray, doc_id: int, at: np.ndarray) -> tuple:
-    return hashes, np.full(len(at), doc_id, np.int64), at.astype(np.int32)
+def _rows(hashes: np.ndarray, doc_id: int, places: np.ndarray) -> tuple:
+    return hashes, np.full(len(places), doc_id, np.int64), places
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
+def _in_slices(rows: Iterator[tuple], earlier_only: bool) -> Iterator[pa.RecordBatch]:
+    held, n = [], 0
+    for row in rows:
+        held.append(row)
+        n += len(row[0])
+        if n >= HELD_PLACES:
+            yield from _settled(held, earlier_only)
+            held, n = [], 0
+    yield from _settled(held, earlier_only)
+
+
+def _own_places(found: pa.ListScalar, base: int, n_words: int) -> np.ndarray:
+    """The places found in this text, without those of other texts under its id."""
+    places = found.values.to_numpy() - base
+    return places[(places >= 0) & (places < n_words)]
+
+
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
+        ids, bases = batch.column("doc_id").to_pylist(), batch.column("base").to_pylist()
         for i, _, words in words_by_text(batch.column("text").to_pylist()):
             if ids[i] is not None and len(words) >= PHRASE_WORDS:
                 at = np.unique(phrase_anchors(words))
-                held.append(_rows(hash_windows(words, ANCHOR_WORDS)[at], ids[i], at))
-    yield from _settled(held, earlier_only=False)
+                yield _rows(hash_windows(words, ANCHOR_WORDS)[at], ids[i], bases[i] + at)
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
+def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        ids, found = batch.column("doc_id").to_pylist(), batch.column("found")
+        ids, bases, found = batch.column("doc_id").to_pylist(), batch.column("base").to_pylist(), batch.column("found")
         for i, _, words in words_by_text(batch.column("text").to_pylist()):
             if found[i].is_valid:
                 shared = np.zeros(len(words), bool)
-                positions = found[i].values.to_numpy()
-                shared[positions[positions < len(words)]] = True
+                shared[_own_places(found[i], bases[i], len(words))] = True
                 at = np.flatnonzero(shared[phrase_anchors(words)])
-                held.append(_rows(hash_windows(words, PHRASE_WORDS)[at], ids[i], at))
-    yield from _settled(held, earlier_only=True)
+                yield _rows(hash_windows(words, PHRASE_WORDS)[at], ids[i], bases[i] + at)
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _in_slices(_anchor_rows(batches), earlier_only=False)
+
+
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _in_slices(_phrase_rows(batches), earlier_only=True)
 
 
 def factors(found: np.ndarray) -> list[tuple[int, int]]:
@@ -111,9 +134,9 @@ def factors(found: np.ndarray) -> list[tuple[int, int]]:
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, spans, totals, removed = [], [], [], []
-        for text, found in zip(batch.column("text").to_pylist(), batch.column("found")):
+        for text, base, found in zip(batch.column("text").to_pylist(), batch.column("base").to_pylist(), batch.column("found")):
             words = (text or b"").split()
-            own = factors(np.unique(found.values.to_numpy())) if found.is_valid else []
+            own = factors(np.unique(_own_places(found, base, len(words)))) if found.is_valid else []
             keep = np.ones(len(words), bool)
             for start, end in own:
                 keep[start:end] = False
@@ -147,10 +170,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Every word covered by a 13-word window that also starts in a document with a smaller id goes;
     windows are judged on the input. ``factors`` are the removed word spans and ``kept_text`` is
     the other words joined by one space. A null text has no words. Documents without an id are
-    returned whole and are no reference; rows that repeat an id count as one document, and
-    repeats found in either are removed at the same positions in both. Other columns are not read.
+    returned whole and are no reference; of an id with several texts, each loses
+    only what smaller ids hold of it. Other columns are not read.
     """
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = with_base(documents)
     anchors = _located(texts, _anchors, "lo < hi")
     phrases = _located(texts.join(anchors, "doc_id", "left"), _phrases, "lo < doc_id")
     schema = "doc_id long, n_words long, n_removed long, factors array<struct<start int, end int>>, kept_text string"

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group, mix_to_weights
+from stintwise.llm import line_dedup, substring_dedup
 from stintwise.llm.line_dedup import remove_repeated_lines
 from stintwise.llm.mixing import mix_sources
 from stintwise.llm.ngram_join import CountTree, count_points, group_counts, in_chunks, near_duplicate_groups
@@ -223,3 +224,26 @@ def test_each_text_of_an_id_stays_or_goes_by_its_own_group(spark):
     gone = [(5, passage(0, 60)), (5, passage(100, 58) + " changed end"), (6, passage(300, 60))]
     table = spark.createDataFrame(kept + gone, "doc_id long, text string")
     assert set(map(tuple, keep_one_of_each_group(spark, table, "").collect())) == set(kept)
+
+
+def test_each_text_of_an_id_loses_its_own_repeats(spark):
+    """What one text of an id repeats isn't taken from another one, which holds something else there."""
+    first, second, earlier = "a b c d e f\nu v w x y z", "q r s t u v\nz", "a b c d e f"
+    table = spark.createDataFrame([(1, first), (1, second), (0, earlier), (1, second)], "doc_id long, text string")
+    for parts in (1, 4):
+        got = sorted((r.doc_id, r.text) for r in remove_repeated_lines(table.repartition(parts)).collect())
+        assert got == [(0, earlier), (1, second), (1, second), (1, "u v w x y z")]
+
+    rows = [(0, passage(0, 20)), (1, passage(100, 5) + " " + passage(0, 20)), (1, passage(200, 40)), (1, passage(200, 40)), (2, passage(210, 20))]
+    got = sorted((r.doc_id, r.kept_text) for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(0, passage(0, 20)), (1, passage(100, 5)), (1, passage(200, 40)), (1, passage(200, 40)), (2, "")]
+
+
+def test_results_do_not_depend_on_how_much_a_task_holds(documents, monkeypatch):
+    """With hardly any rows held, and many texts under one id, the same lines and passages go."""
+    lines = sorted(map(str, remove_repeated_lines(documents).collect()))
+    passages = sorted(map(str, remove_repeated_passages(documents).collect()))
+    monkeypatch.setattr(line_dedup, "HELD_SHINGLES", 1)
+    monkeypatch.setattr(substring_dedup, "HELD_PLACES", 1)
+    assert sorted(map(str, remove_repeated_lines(documents).collect())) == lines
+    assert sorted(map(str, remove_repeated_passages(documents).collect())) == passages
