@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.rules import strategy_label, with_canonical_compound, with_track_type
@@ -53,11 +53,12 @@ def merge_team_race_events(
     The returned DataFrame reads the written files, so its lineage starts at the output.
     """
     path = out or fresh_path(spark, "merged_events")
-    write_csv(joins.sort_merged(merged_events(spark, folder, team, first, last)), path)
-    written = read_csv(spark, path, MERGED_SCHEMA)
-    counts = dataset_counts_of(written).first()
-    log.info("merged events at %s: %d rows, %d races, %d drivers", path, counts["rows"], counts["races"], counts["drivers"])
-    return joins.sort_merged(written)
+    seen = Observation("merged events")  # counted while the rows are written
+    merged = joins.sort_merged(merged_events(spark, folder, team, first, last))
+    counts = F.count(F.lit(1)).alias("rows"), F.min("year").alias("first"), F.max("year").alias("last")
+    write_csv(merged.observe(seen, *counts), path)
+    log.info("merged events at %s: %d rows of seasons %s to %s", path, *(seen.get[c] for c in ("rows", "first", "last")))
+    return joins.sort_merged(read_csv(spark, path, MERGED_SCHEMA))
 
 
 def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
