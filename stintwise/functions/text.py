@@ -122,3 +122,8 @@ def compose_name(forename: Column, surname: Column) -> Column:
 def driver_key(name: Column) -> Column:
     """Grid-lookup key of a composed driver name: accents folded, then trimmed."""
     return trim_ws(fold_accents(name))
+
+
+def plain_name(name: Column) -> Column:
+    """A name without accents, case and extra white space, to compare names of different sources."""
+    return collapse_ws(F.lower(fold_accents(name)))

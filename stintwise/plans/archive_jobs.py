@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
-from stintwise.session import fresh_path
-from stintwise.sources.tables import SOURCE_TABLES, read_csv_table, read_table
+from stintwise.session import fresh_path, written
+from stintwise.sources.tables import SOURCE_TABLES, read_csv_records, read_csv_table, read_table
 
 
 def _as_text(field: StructField) -> Column:
@@ -56,3 +56,22 @@ def load_csv_archive(spark: SparkSession, csv_folder: str, out: str | None = Non
         profile = profile_columns(read_table(spark, folder, name), name)
         profiles = profile if profiles is None else profiles.union(profile)
     return profiles
+
+
+REJECTS_SCHEMA = "table_name string, first_field string, reason string, file string, record string"
+
+
+def load_damaged_csv_archive(spark: SparkSession, csv_folder: str, out: str | None = None) -> DataFrame:
+    """Write the intact records of ``<csv_folder>/<name>.csv`` as typed tables to ``out`` and return the others.
+
+    The rejected records of all tables, each with its file and reason, are also written there, as
+    ``rejected_records.parquet``. Each CSV file is parsed once.
+    """
+    folder = out or fresh_path(spark, "loaded-archive")
+    rejects = f"{folder}/rejected_records.parquet"
+    for name in SOURCE_TABLES:
+        records = written(read_csv_records(spark, csv_folder, name), f"{name}-records")
+        records.where("reject is null").drop("reject").write.parquet(f"{folder}/{name}.parquet")
+        rejected = records.where("reject is not null").select(F.lit(name).alias("table_name"), "reject.*")
+        rejected.write.mode("append").parquet(rejects)
+    return spark.read.schema(REJECTS_SCHEMA).parquet(rejects)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.numeric import nan_to_null, round_even, text_to_double
 from stintwise.functions.rules import flag, with_canonical_compound
-from stintwise.functions.text import collapse_ws, compose_name, fold_accents, race_key
+from stintwise.functions.text import compose_name, plain_name, race_key
 from stintwise.operators import features, quality
 from stintwise.operators.quantiles import exact_quantiles
 from stintwise.operators.joins import null_safe_join
@@ -145,11 +145,6 @@ def rank_raced_compound_sequences(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def _plain_name(name: Column) -> Column:
-    """A driver's name without accents, case and extra white space."""
-    return collapse_ws(F.lower(fold_accents(name)))
-
-
 def _found(rows: DataFrame, keys: DataFrame, names: list[str], marker: str) -> DataFrame:
     """``rows`` with ``marker``, true where ``keys``, one row per key, hold their key; null equals null."""
     known = keys.withColumnsRenamed({c: f"__k_{c}" for c in names}).withColumn(marker, F.lit(True))
@@ -172,10 +167,10 @@ def audit_telemetry_match(spark: SparkSession, folder: str, out: str | None = No
         .join(drivers, "driverId", "left")
         .join(races, "raceId", "left")
         .join(stops, ["raceId", "driverId"], "left")
-        .withColumn("driver_key", _plain_name(F.col("driver")))
+        .withColumn("driver_key", plain_name(F.col("driver")))
     )
     telemetry = read_table(spark, folder, "stint_telemetry").select(
-        F.col("season").alias("year"), "driver", _plain_name(F.col("driver")).alias("driver_key"), "reported_pit_stops",
+        F.col("season").alias("year"), "driver", plain_name(F.col("driver")).alias("driver_key"), "reported_pit_stops",
         race_key(F.col("race_name")).alias("race_key"), race_key(F.col("race_name"), fold=True).alias("lookup_key"),
     )
     exact, folded, race = ["year", "driver", "race_key"], ["year", "driver_key", "lookup_key"], ["year", "lookup_key"]

@@ -7,7 +7,10 @@ Text columns keep their raw values; cleaning happens in the operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -111,13 +114,49 @@ MISSING_CELLS = (
 )
 
 
+RECORD = "__record"
+
+
+def _csv_cells(spark: SparkSession, folder: str, name: str, mode: str, *more: StructField) -> DataFrame:
+    """All cells of ``<folder>/<name>.csv`` as text."""
+    text = StructType([StructField(f.name, StringType()) for f in schema_of(name)] + list(more))
+    options = CSV_OPTIONS | {"emptyValue": "", "enforceSchema": "false", "mode": mode, "columnNameOfCorruptRecord": RECORD}
+    return spark.read.options(**options).schema(text).csv(f"{folder.rstrip('/')}/{name}.csv")
+
+
+def _value(name: str) -> Column:
+    """The text of a cell, null where it means "no value"."""
+    return F.when(~F.col(name).isin("", *MISSING_CELLS), F.col(name))
+
+
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source table from ``<folder>/<name>.csv`` with its declared schema and missing cells as null.
 
     All other text survives unchanged. A header, row or number that does not fit the schema is an error.
     """
-    schema = schema_of(name)
-    text = StructType([StructField(f.name, StringType()) for f in schema])
-    options = CSV_OPTIONS | {"emptyValue": "", "enforceSchema": "false", "mode": "FAILFAST"}
-    cells = spark.read.options(**options).schema(text).csv(f"{folder.rstrip('/')}/{name}.csv")
-    return cells.select(*[F.when(~F.col(f.name).isin("", *MISSING_CELLS), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema])
+    return _csv_cells(spark, folder, name, "FAILFAST").select(*[_value(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name)])
+
+
+def read_csv_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like :func:`read_csv_table`, but damaged records don't stop the scan: their ``reject`` column is filled.
+
+    It holds the first field, the reason (too_few_fields, too_many_fields or wrong_type), the file and the
+    record's text, and is null for intact records. The text of a record whose only fault is a wrong type is
+    written anew from its fields.
+    """
+    fields = schema_of(name).fields
+    cells = _csv_cells(spark, folder, name, "PERMISSIVE", StructField(RECORD, StringType()))
+    unquoted = F.regexp_replace(RECORD, '"[^"]*"', "")
+    commas = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit("")))
+    unfit = [_value(f.name).isNotNull() & _value(f.name).try_cast(f.dataType).isNull() for f in fields if f.dataType != StringType()]
+    reason = (
+        F.when(F.col(RECORD).isNotNull(), F.when(commas >= len(fields), "too_many_fields").otherwise("too_few_fields"))
+        .when(reduce(or_, unfit), "wrong_type")
+    )
+    reject = F.struct(
+        F.coalesce(fields[0].name, F.lit("")).alias("first_field"),
+        reason.alias("reason"),
+        F.col("_metadata.file_path").alias("file"),
+        F.coalesce(RECORD, F.to_csv(F.struct(*[f.name for f in fields]), CSV_OPTIONS)).alias("record"),
+    )
+    return cells.select(*[_value(f.name).try_cast(f.dataType).alias(f.name) for f in fields], F.when(reason.isNotNull(), reject).alias("reject"))

@@ -503,3 +503,16 @@ q AS (
 )
 SELECT *, rank() OVER (PARTITION BY year ORDER BY median_loss) AS rank FROM s
 """
+
+TITLE_RACE_BY_ROUND_SQL = """
+WITH r AS (
+  SELECT year, round, driverId, sum(CASE WHEN points BETWEEN 0 AND 30 THEN points ELSE 0 END) AS round_points
+  FROM results JOIN races USING (raceId) GROUP BY year, round, driverId
+), s AS (
+  SELECT *, sum(round_points) OVER (PARTITION BY year, driverId ORDER BY round) AS season_points FROM r
+)
+SELECT year, round, driverId, round(round_points, 3) AS round_points, round(season_points, 3) AS season_points,
+       round(max(season_points) OVER (PARTITION BY year ORDER BY round), 3) AS leader_points,
+       round(max(season_points) OVER (PARTITION BY year ORDER BY round) - season_points, 3) AS gap
+FROM s
+"""
