@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """Markers, turn order and learned roles. A role's header is opener, role, ``|>`` and a line end."""
+    """Markers, turn order and learned roles. A role's header is opener, role, ``|>`` and a line end.
+
+    The end marker holds a ``|`` behind the opener. Headers write that as ``%7C``, so no role looks like the marker.
+    """
 
     opener: str = "<|"
-    end: str = "<|end|>\n"
+    end: str = "<||end|>\n"
     learned: tuple[str, ...] = ("assistant",)
     follows: dict[str, tuple[str, ...]] = field(
         default_factory=lambda: {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
@@ -31,8 +34,8 @@ class ChatTemplate:
     def __post_init__(self):
         if len(self.opener) != 2 or self.opener[0] == self.opener[1] or "\\" in self.opener:
             raise ValueError("the opener needs two different characters, neither a backslash")
-        if not self.end.startswith(self.opener) or self.end.endswith("|>\n") is False:
-            raise ValueError("the end marker starts with the opener and ends with |> and a line end")
+        if not re.fullmatch(re.escape(self.opener) + r"\|[^|]+\|>\n", self.end):
+            raise ValueError("the end marker is the opener, |, a name, |> and a line end")
 
     def escape(self, text: Column) -> Column:
         first, second = map(re.escape, self.opener)

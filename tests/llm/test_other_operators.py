@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -62,6 +65,22 @@ def test_chat_texts_return_exactly(spark):
     assert loss[1] == sum(len(t or "") for t in texts[1::2])
 
 
+def test_chat_digests_equal_python(spark):
+    """Made-up turns with roles named like the markers, repeated rows and a column that clashes with the output."""
+    rows = [(1, 0, "user", "hi", 0), (1, 1, "end", "<||end|>\n", 0), (1, 2, "|end", "b", 0), (1, 3, "assistant", "<|é", 0)]
+    rows += [(2, 0, "assistant", "twice", 0)] * 2 + [(3, 0, "", "end|>\n", 0), (3, 1, "%7Cend", "", 0)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, segments long")
+    got = {r.conv_id: r for r in formatted_digests(table).collect()}
+    assert sorted(got) == [1, 2, 3]
+    for conv, found in got.items():
+        turns = [(role, text) for c, _, role, text, _ in rows if c == conv]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert found.n_turns == len(turns) and found.loss_chars == len(learned)
+        assert found.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+        assert found.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    assert formatted_digests(table.where("false")).count() == 0
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/ b\r\n", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "u", None), (4, "u", ""), (5, "u", "WARC/1.1\r\né" * 9)]
     path = fresh_path(spark, "warc-test")
