@@ -4,7 +4,7 @@ Every record is a gzip member of its own, so a reader can start again at any of
 reader checks each record: the member unpacks, the version line and headers are there, the block has
 its stated length and the payload its stated digest. Where a check fails, it searches for the next
 place that holds a valid record, a gzip member or a plain version line, goes on from there, and reports
-the bytes between as a gap.
+the bytes between as a gap. In a damaged member it does the same with all bytes that still unpack.
 """
 
 from __future__ import annotations
@@ -102,42 +102,86 @@ def _parse(data: bytes, start: int) -> tuple[Record, int] | None:
     return Record(start, close + 4 - start, headers, http, block), close + 4
 
 
-def _member(data: bytes, start: int) -> tuple[list[Record], int] | None:
-    """The records of the gzip member at ``start`` and where it ends, or None if a check fails."""
-    unpack = zlib.decompressobj(31)
-    try:
-        plain = unpack.decompress(memoryview(data)[start:])
-    except zlib.error:
-        return None
-    if not unpack.eof:
-        return None
-    end, records, at = len(data) - len(unpack.unused_data), [], 0
+_STEP = 1 << 16
+
+
+def _unpack(data: bytes, start: int) -> tuple[bytes, int | None, bool]:
+    """All that the gzip member at ``start`` yields, where it ends, and whether the data ran out before its end.
+
+    A damaged member has no end. The step that fails yields nothing at once, so it is fed again byte by byte.
+    """
+    unpack, parts = zlib.decompressobj(31), []
+    for at in range(start, len(data), _STEP):
+        before, piece = unpack.copy(), data[at : at + _STEP]
+        try:
+            parts.append(unpack.decompress(piece))
+        except zlib.error:
+            try:
+                for i in range(len(piece)):
+                    parts.append(before.decompress(piece[i : i + 1]))
+            except zlib.error:
+                return b"".join(parts), None, False
+        if unpack.eof:
+            return b"".join(parts), at + len(piece) - len(unpack.unused_data), False
+    return b"".join(parts), None, True
+
+
+def _member(data: bytes, start: int) -> tuple[list[Record], int | None, bool]:
+    """The valid records of the gzip member at ``start``, where it ends, and whether all of it is valid.
+
+    Damaged records are passed over inside the unpacked bytes. If the member's checksum fails although every
+    record is valid, the damage sits in headers, which no digest covers, and none of them counts. Records of a
+    member that isn't wholly valid have no length of their own: its bytes are reported as a gap.
+    """
+    plain, end, cut = _unpack(data, start)
+    found, at, valid = [], 0, True
     while at < len(plain):
-        found = _parse(plain, at)
-        if not found:
-            return None
-        records.append(Record(start, end - start, found[0].headers, found[0].http, found[0].payload))
-        at = found[1]
-    return records, end
+        record = _parse(plain, at)
+        if record:
+            found.append(record[0])
+            at = record[1]
+        else:
+            valid = False
+            following = _START.search(plain, at + 1)
+            at = following.start() if following else len(plain)
+    if end is None and valid and not cut:
+        return [], None, False
+    intact = valid and end is not None
+    length = end - start if intact else 0
+    return [Record(start, length, r.headers, r.http, r.payload) for r in found], end, intact
 
 
 def salvage(data: bytes) -> Iterator[Record]:
-    """All valid records of an archive in order, and a gap for every run of bytes that belongs to none."""
+    """All valid records of an archive in order, and a gap for every run of bytes that isn't wholly valid.
+
+    The records found inside a damaged gzip member come before its gap. Where such a member stored them
+    uncompressed, the search inside its bytes meets them again and passes over them.
+    """
     at = damaged = 0
+    recovered: set[str | None] = set()
     while at < len(data):
-        found = None
+        records, end, intact = [], None, False
         if data[at : at + 3] == b"\x1f\x8b\x08":
-            found = _member(data, at)
+            records, end, intact = _member(data, at)
         elif plain := _parse(data, at):
-            found = [plain[0]], plain[1]
-        if found:
+            records, end = [plain[0]], plain[1]
+            intact = plain[0].headers.get("warc-record-id") not in recovered
+        if intact:
             if damaged < at:
                 yield Record(damaged, at - damaged)
-            yield from found[0]
-            at = damaged = found[1]
-        else:
+            yield from records
+            at = damaged = end
+            recovered.clear()
+            continue
+        for record in records:
+            name = record.headers.get("warc-record-id")
+            if name not in recovered:
+                recovered.add(name)
+                yield record
+        if end is None:
             following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
+            end = following.start() if following else len(data)
+        at = end
     if damaged < len(data):
         yield Record(damaged, len(data) - damaged)
 

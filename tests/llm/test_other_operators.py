@@ -114,7 +114,33 @@ def test_salvage_skips_damage_and_reports_it():
     broken[len(broken) // 2] ^= 0xFF
     data = b"junk" + records[0] + bytes(broken) + records[2] + b"WARC/1.1\r\nno record" + records[3] + records[4][:-9]
     found = list(salvage(data))
-    assert [r.headers["warc-record-id"] for r in found if r.headers] == ["<urn:page:0>", "<urn:page:2>", "<urn:page:3>"]
+    assert [r.headers["warc-record-id"] for r in found if r.headers] == [f"<urn:page:{i}>" for i in (0, 2, 3, 4)]
     gaps = [(r.offset, r.length) for r in found if not r.headers]
     covered = sum(n for _, n in gaps) + sum(r.length for r in found if r.headers)
     assert gaps[0] == (0, 4) and len(gaps) == 4 and covered == len(data)
+
+
+def test_salvage_recovers_records_inside_damaged_members():
+    """Archives compressed as a whole, with deliberately corrupted or missing bytes."""
+    payloads = [bytes(np.random.default_rng(i).integers(97, 123, 4000, dtype=np.uint8)) for i in range(4)]
+    plain = [zlib.decompress(record_bytes(i, "u", p, digest(p), len(p), None), 31) for i, p in enumerate(payloads)]
+
+    def member(parts, level=6):
+        packer = zlib.compressobj(level, zlib.DEFLATED, 31)
+        return packer.compress(b"".join(parts)) + packer.flush()
+
+    def ids(data):
+        found = list(salvage(data))
+        assert sum(r.length for r in found if not r.headers or r.length) == len(data)
+        return [r.headers["warc-record-id"][10:-1] for r in found if r.headers]
+
+    damaged = [plain[0], plain[1][:-99] + b"!" + plain[1][-98:], plain[2]]
+    last = member(plain[3:])
+    assert ids(member(damaged) + last) == ["0", "2", "3"]
+    whole = member(plain[:3])
+    assert ids(whole[: len(whole) * 3 // 4] + last) == ["0", "1", "3"]  # cut within the third record
+    stored = member(plain[:3], 0)
+    assert ids(stored[:-3000] + last) == ["0", "1", "3"]
+    broken = bytearray(whole)
+    broken[-6] ^= 0xFF  # only the checksum tells of damage, which may be in any header
+    assert ids(bytes(broken) + last) == ["3"]
