@@ -28,92 +28,6 @@ def _committed(spark: SparkSession, pattern: str) -> list[str]:
     return [p.rsplit("/", 1)[0] for p in glob_paths(spark, f"{pattern}/_SUCCESS")]
 
 
-def _batch_id(path: str, prefix: str) -> int:
-    return int(path.rsplit(f"{prefix}=", 1)[1].split("-")[0])
-
-
-def _live_parts(spark: SparkSession, log_root: str) -> list[str]:
-    """The newest committed snapshot and every committed batch after it."""
-    snapshots = _committed(spark, f"{log_root}/snapshot=*")
-    upto = _batch_id(snapshots[-1], "snapshot") if snapshots else -1
-    batches = [b for b in _committed(spark, f"{log_root}/batch=*") if _batch_id(b, "batch") > upto]
-    return ([snapshots[-1]] if snapshots else []) + batches
-
-
-def latest_from_log(spark: SparkSession, log_root: str, schema, key: Sequence[str]) -> DataFrame:
-    """The latest delivery of every key over the log's snapshot and the batches after it."""
-    parts = _live_parts(spark, log_root)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return extreme_delivery_per_key(spark.read.schema(schema).parquet(*parts), key, latest=True)
-
-
-def compact_log(spark: SparkSession, log_root: str, schema, key: Sequence[str]) -> str | None:
-    """Write the current latest-per-key table as a snapshot covering every committed batch.
-
-    Readers then skip the batches it covers, so reading the log stays proportional to the
-    number of keys rather than to every delivery ever received. The batches are left in
-    place; an interrupted compaction leaves no committed snapshot and changes nothing.
-    """
-    batches = _committed(spark, f"{log_root}/batch=*")
-    if not batches:
-        return None
-    upto = max(_batch_id(b, "batch") for b in batches)
-    target = f"{log_root}/snapshot={upto:012d}-{uuid.uuid4().hex[:8]}"
-    latest_from_log(spark, log_root, schema, key).write.mode("errorifexists").parquet(target)
-    return target
-
-
-def append_batch(batch: DataFrame, batch_id: int, log_root: str, key: Sequence[str]) -> None:
-    """Append one micro-batch to the delivery log, pre-reduced to its latest row per key.
-
-    A batch that was already committed (a replay after a restart) is skipped; a partial
-    earlier attempt is ignored by readers because it has no _SUCCESS marker.
-    """
-    spark = batch.sparkSession
-    if _committed(spark, f"{log_root}/batch={batch_id:012d}-*"):
-        return
-    reduced = extreme_delivery_per_key(batch, key, latest=True)
-    reduced.write.mode("errorifexists").parquet(f"{log_root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
-
-
-def stream_latest(
-    spark: SparkSession, source: str, schema, key: Sequence[str], log_root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, base_path: str | None = None,
-) -> DataFrame:
-    """Run a file stream of deliveries to completion and return the latest row per key.
-
-    Deliveries are read with a declared schema, reduced per micro-batch and appended to a
-    delivery log; late rows are accepted whenever they arrive, with no watermark cut-off,
-    because the latest-per-key rule does not depend on arrival order. The checkpoint lets
-    a restarted stream resume at the first unfinished batch.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: append_batch(df, bid, log_root, key))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return latest_from_log(spark, log_root, schema, key)
-
-
-def stream_latest_stint_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest delivery of every stint, maintained from the telemetry file read as a stream."""
-    root = fresh_path(spark, "latest_stint")
-    folder = folder.rstrip("/")
-    return stream_latest(
-        spark, f"{folder}/stint_telemetry*.parquet", schema_of("stint_telemetry"), STINT_KEY,
-        f"{root}/log", f"{root}/checkpoint", base_path=folder,
-    )
-
-
 TABLE_BUCKETS = 64
 
 
@@ -123,7 +37,8 @@ def _manifest(spark: SparkSession, table_root: str) -> tuple[int, dict[int, str]
     if not manifests:
         return 0, {}
     rows = spark.read.parquet(manifests[-1]).collect()
-    return _batch_id(manifests[-1], "manifest"), {r["bucket"]: r["path"] for r in rows}
+    version = int(manifests[-1].rsplit("manifest=", 1)[1].split("-")[0])
+    return version, {r["bucket"]: r["path"] for r in rows}
 
 
 def current_snapshot(spark: SparkSession, table_root: str, schema) -> DataFrame:
@@ -134,7 +49,9 @@ def current_snapshot(spark: SparkSession, table_root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*sorted(buckets.values()))
 
 
-def upsert_latest(deliveries: DataFrame, table_root: str, key: Sequence[str], buckets: int = TABLE_BUCKETS) -> DataFrame:
+def upsert_latest(
+    deliveries: DataFrame, table_root: str, key: Sequence[str], buckets: int = TABLE_BUCKETS, near: Sequence[str] = ()
+) -> DataFrame:
     """Merge deliveries into a keyed table: changed keys updated, new keys inserted.
 
     Rows live in hash buckets of the key. A merge rewrites only the buckets the deliveries
@@ -142,12 +59,15 @@ def upsert_latest(deliveries: DataFrame, table_root: str, key: Sequence[str], bu
     version folder, then commits a manifest naming every bucket's current folder. Rerunning
     on the same or overlapping deliveries yields the same content; an interrupted merge
     leaves the previous manifest current.
+
+    ``near`` names the key columns that choose the bucket, by default all. Columns that deliveries of one time
+    share, such as season and race, keep a merge to few buckets. All merges into a table use the same.
     """
     spark = deliveries.sparkSession
     schema = deliveries.schema
-    bucket_of = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    bucket_of = F.pmod(F.xxhash64(*(near or key)), F.lit(buckets)).cast("int")
     version, manifest = _manifest(spark, table_root)
-    incoming = deliveries.withColumn("__bucket", bucket_of)
+    incoming = deliveries.where("recorded_at is not null").withColumn("__bucket", bucket_of)
     touched = sorted(r[0] for r in incoming.select("__bucket").distinct().collect())
     old = [manifest[b] for b in touched if b in manifest]
     if old:
@@ -165,6 +85,46 @@ def upsert_latest(deliveries: DataFrame, table_root: str, key: Sequence[str], bu
     return current_snapshot(spark, table_root, schema)
 
 
+def stream_latest(
+    spark: SparkSession, source: str, schema, key: Sequence[str], table_root: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, base_path: str | None = None, near: Sequence[str] = (),
+) -> DataFrame:
+    """Merge all new deliveries of a file stream into a keyed table and return its current content.
+
+    Each micro-batch is upserted by :func:`upsert_latest`, which gives the same table for replayed batches and
+    for late rows, so there is no watermark cut-off. The checkpoint lets a restarted stream resume at the first
+    unfinished batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        upsert_latest(batch, table_root, key, near=near)
+
+    query = (
+        reader.parquet(source)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return current_snapshot(spark, table_root, schema)
+
+
+def stream_latest_stint_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest-stint table, kept up to date from the telemetry file read as a stream of deliveries."""
+    root = fresh_path(spark, "latest_stint")
+    folder = folder.rstrip("/")
+    return stream_latest(
+        spark, f"{folder}/stint_telemetry*.parquet", schema_of("stint_telemetry"), STINT_KEY,
+        f"{root}/table", f"{root}/checkpoint", base_path=folder, near=("season", "race_name"),
+    )
+
+
 def upsert_pit_stops(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Merge all pit stop deliveries into the stop table keyed by race, driver and stop."""
     root = table_root or fresh_path(spark, "pit_stop_table")
@@ -196,7 +156,5 @@ __all__ = [
     "validate_pit_stop_rows",
     "stream_latest",
     "upsert_latest",
-    "latest_from_log",
-    "compact_log",
     "current_snapshot",
 ]

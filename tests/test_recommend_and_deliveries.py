@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
-from stintwise.operators import recommend
+from stintwise.operators import quality, recommend
 from stintwise.session import fresh_path
 from stintwise.sources.tables import read_table
 from stintwise.streaming import deliveries
@@ -67,20 +65,24 @@ def _sorted(rows):
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def test_stream_replay_changes_nothing(spark, sf0001):
+def test_stream_keeps_the_latest_through_late_replayed_and_restarted_deliveries(spark, sf0001):
     root = fresh_path(spark, "test_stream")
-    folder = sf0001.rstrip("/")
-    schema = read_table(spark, sf0001, "stint_telemetry").schema
+    telemetry = read_table(spark, sf0001, "stint_telemetry")
     key = ("season", "race_name", "driver", "stint")
-    first = deliveries.stream_latest(spark, f"{folder}/stint_telemetry*.parquet", schema, key, f"{root}/log",
-                                     f"{root}/ckpt", base_path=folder)
-    rows = _sorted(first.collect())
-    batch = read_table(spark, sf0001, "stint_telemetry").where(F.col("recorded_at") > F.lit(dt.datetime(1970, 1, 1)))
-    deliveries.append_batch(batch, 0, f"{root}/log", key)
-    deliveries.append_batch(batch, 99, f"{root}/log", key)
-    replayed = deliveries.latest_from_log(spark, f"{root}/log", schema, key)
-    assert _sorted(replayed.collect()) == rows
-    assert deliveries.compact_log(spark, f"{root}/log", schema, key)
-    deliveries.append_batch(batch.limit(50), 100, f"{root}/log", key)
-    compacted = deliveries.latest_from_log(spark, f"{root}/log", schema, key)
-    assert _sorted(compacted.collect()) == rows
+
+    def run():
+        return deliveries.stream_latest(
+            spark, f"{root}/in", telemetry.schema, key, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger=2, near=key[:2]
+        )
+
+    middle = telemetry.selectExpr("percentile_approx(recorded_at, 0.5)").first()[0]
+    newer, older = telemetry.where(F.col("recorded_at") >= middle), telemetry.where(F.col("recorded_at") < middle)
+    newer.repartition(3).write.parquet(f"{root}/in")
+    first = quality.extreme_delivery_per_key(newer, key)
+    assert _sorted(run().collect()) == _sorted(first.collect())
+    assert _sorted(run().collect()) == _sorted(first.collect())  # restarted without anything new
+    older.union(newer.limit(50)).repartition(3).write.mode("append").parquet(f"{root}/in")  # late and repeated rows
+    whole = _sorted(quality.extreme_delivery_per_key(telemetry, key).collect())
+    assert _sorted(run().collect()) == whole
+    replayed = deliveries.upsert_latest(older, f"{root}/table", key, near=key[:2])
+    assert _sorted(replayed.collect()) == whole
