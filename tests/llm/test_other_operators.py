@@ -47,6 +47,14 @@ def test_top_products_break_ties_by_id(spark):
     assert got == expected
 
 
+def test_top_inner_products_take_every_row_as_a_candidate(spark):
+    """Vector 3 comes twice and takes two places; no copy of a query answers it."""
+    rows = [(1, [2.0, 0.0]), (2, [1.0, 1.0]), (3, [3.0, 0.0]), (3, [3.0, 0.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = sorted(tuple(r) for r in top_inner_products(table.where("vec_id = 10"), table, 3).collect())
+    assert got == [(10, 1, 3, 3), (10, 2, 3, 3), (10, 3, 1, 2)]
+
+
 def test_chat_texts_return_exactly(spark):
     """Made-up turns that hold the template's own markers, escapes and odd roles."""
     texts = ["<|end|>\n", "<\\|user|>", "<", "|>\n<|", "<\\\\|", "a\\", "", None, "<<||>>", "é<|assistant|>\n"]
