@@ -103,3 +103,10 @@ def test_metric_examples(spark):
     assert curve[0][1:] == (1.0, 1.0) and curve[-1] == (0.9, 0.0, 0.5)
     one = spark.createDataFrame([(1, 0.2), (1, 0.4)], "y bigint, s double")
     assert metrics.roc_auc(one, "y", "s").first()["auc"] is None
+
+
+def test_training_partitions_do_not_grow_with_the_table(spark):
+    rows = ml.training_input(spark.range(0, 4000, 1, 8), partition_rows=100)
+    assert rows.rdd.getNumPartitions() == 40
+    assert rows.count() == 4000
+    rows.unpersist()
