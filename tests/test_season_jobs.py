@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stintwise.plans import archive_jobs, event_jobs, season_jobs
 from stintwise.session import fresh_path
-from stintwise.sources.tables import SOURCE_TABLES, read_csv_table, read_table, write_csv
+from stintwise.sources.tables import SOURCE_TABLES, read_csv, read_csv_table, read_table, write_csv
 
 
 def test_raced_sequences(spark):
@@ -68,3 +68,12 @@ def test_merge_runs_on_loaded_csv_tables(spark, sf0001):
         assert kept.exceptAll(read_table(spark, out, name)).count() == 0, name
     merged = [event_jobs.merged_events(spark, folder).agg(F.count("*"), F.sum("stint_length")).first() for folder in (sf0001, out)]
     assert merged[0] == merged[1]
+
+
+def test_one_partition_becomes_csv_files_of_bounded_length(spark, tmp_path):
+    texts = spark.range(10).select("id", F.concat(F.lit("two\nlines "), F.col("id").cast("string")).alias("text")).coalesce(1)
+    write_csv(texts, f"{tmp_path}/texts.csv", file_rows=4)
+    found = read_csv(spark, f"{tmp_path}/texts.csv", texts.schema)
+    files = found.groupBy(F.col("_metadata.file_path")).count().collect()
+    assert sorted(r["count"] for r in files) == [2, 4, 4]
+    assert sorted(found.collect()) == sorted(texts.collect())
