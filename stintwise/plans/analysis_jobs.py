@@ -12,7 +12,7 @@ from stintwise.operators import describe, features, impute, quality, schema
 from stintwise.plans.prepare_jobs import prepared_strategy_rows
 from stintwise.plans.source_jobs import pivot_stint_lengths
 from stintwise.sources.tables import read_table
-from stintwise.session import checkpointed
+from stintwise.session import checkpointed, written
 
 
 def describe_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +92,7 @@ def reclean_for_description(prepared: DataFrame) -> DataFrame:
     for c in ("Stint1Length", "Stint2Length"):
         if c in df.columns:
             df = df.where(F.col(c) != 0)
+    df = written(df, "rows-to-describe")  # read for the medians, the modes and the result
     df = impute.impute_group_median(df, [c for c in DESCRIBE_NUMERIC if c in df.columns], "Season" if "Season" in df.columns else None)
     df = impute.impute_mode(df, [c for c in DESCRIBE_MODES if c in df.columns])
     df = quality.drop_incomplete(df, [c for c in df.columns if c not in MAY_BE_MISSING])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stintwise.operators.metrics import roc_auc
 from stintwise.operators.ml import fit_onehot
-from stintwise.plans.analysis_jobs import describe_strategy_outcomes
+from stintwise.plans.analysis_jobs import describe_strategy_outcomes, reclean_for_description
 from stintwise.plans.event_jobs import merge_team_race_events
 
 SUMMARIES = {
@@ -45,3 +45,19 @@ def test_many_categories_are_learned(spark):
     rows = spark.range(12_000).select(F.col("id").cast("string").alias("driver")).union(spark.createDataFrame([("7",), (None,)], "driver string"))
     model = fit_onehot(rows, ["driver"])
     assert len(model.categories["driver"]) == 12_000 and model.modes["driver"] == "7"
+
+
+def test_description_cleans_each_prepared_row_once(spark):
+    """Medians, modes and the result itself need the cleaned rows; the cleaning before them runs once."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        seen.add(1)
+        return name
+
+    rows = [(2020, "monza  gp", "1-stop", 25.0, 10), (2020, "monza  gp", None, None, 12)]
+    prepared = spark.createDataFrame(rows, "Season long, RaceName string, StrategyType string, RacePoints double, Stint1Length long")
+    cleaned = reclean_for_description(prepared.withColumn("RaceName", counted("RaceName"))).collect()
+    assert sorted(map(tuple, cleaned)) == [(2020, "Monza GP", "1-Stop", 25.0, 10), (2020, "Monza GP", "1-Stop", 25.0, 12)]
+    assert seen.value == len(rows)
