@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stintwise.operators.metrics import roc_auc
-from stintwise.operators.ml import fit_onehot
+from stintwise.operators.ml import balanced_weights, fit_onehot, fit_predict_classifier
 from stintwise.plans.analysis_jobs import describe_strategy_outcomes, reclean_for_description
 from stintwise.plans.event_jobs import merge_team_race_events
 
@@ -61,3 +62,12 @@ def test_description_cleans_each_prepared_row_once(spark):
     cleaned = reclean_for_description(prepared.withColumn("RaceName", counted("RaceName"))).collect()
     assert sorted(map(tuple, cleaned)) == [(2020, "Monza GP", "1-Stop", 25.0, 10), (2020, "Monza GP", "1-Stop", 25.0, 12)]
     assert seen.value == len(rows)
+
+
+def test_podium_model_scores_after_an_observation(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = spark.createDataFrame([(i % 2, [float(i)], "train") for i in range(8)], "podium long, features array<double>, split string")
+    scored = fit_predict_classifier(rows, "podium", "logistic", balanced_weights(rows, "podium")).collect()
+    assert len(scored) == 8 and all(0 < r.probability < 1 for r in scored)
